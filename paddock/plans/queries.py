@@ -139,3 +139,333 @@ def latest_item_versions(spark, root):
 
 def odds_movement(spark, root):
     return R.odds_movement(T.crawl_items(spark, root))
+
+
+# ------------------------------------------------------------- ingestion
+
+def ingest_crawl_items(spark, root):
+    """Envelope rows that loading the delivered items would append."""
+    from paddock.sources.ingest import new_envelope_rows
+    return new_envelope_rows(T.crawl_items(spark, root), T.envelope(spark, root))
+
+
+def summarize_crawl_runs(spark, root):
+    from paddock.operators.metrics import summarize_runs
+    return summarize_runs(T.crawl_runs(spark, root), T.envelope(spark, root))
+
+
+def daily_track_coverage(spark, root):
+    from paddock.operators.metrics import daily_track_coverage as coverage
+    return coverage(T.envelope(spark, root))
+
+
+# ------------------------------------------------------------ crawl metrics
+
+def crawl_counters(spark, root):
+    from paddock.operators.metrics import crawl_counters as counters
+    return counters(T.crawl_events(spark, root))
+
+
+def latency_histogram(spark, root):
+    from paddock.operators.metrics import latency_histogram as hist
+    return hist(T.crawl_events(spark, root))
+
+
+def spider_status(spark, root, as_of=None):
+    from paddock.operators.metrics import spider_status as status
+    return status(T.crawl_events(spark, root), as_of)
+
+
+def crawl_quality(spark, root):
+    from paddock.operators.metrics import crawl_quality as quality
+    return quality(T.crawl_events(spark, root))
+
+
+def counter_rates(spark, root, range_seconds: int = 300):
+    from paddock.operators.metrics import counter_rates as rates
+    return rates(T.metric_samples(spark, root), range_seconds)
+
+
+def series_ratios(spark, root):
+    from paddock.operators.metrics import series_ratios as ratios
+    return ratios(T.metric_samples(spark, root))
+
+
+def evaluate_alerts(spark, root):
+    from paddock.operators.metrics import evaluate_alerts as alerts
+    return alerts(T.metric_samples(spark, root))
+
+
+def detect_silence(spark, root):
+    from paddock.operators.metrics import detect_silence as silence
+    return silence(T.metric_samples(spark, root))
+
+
+def url_parts(spark, root, parameter: str = "page"):
+    from paddock.operators.metrics import url_host, url_parameter, url_path
+    ev = T.crawl_events(spark, root).where(F.col("url").isNotNull())
+    return (ev.groupBy("url").agg(F.count(F.lit(1)).alias("events"))
+            .select("url", url_host("url").alias("host"), url_path("url").alias("path"),
+                    url_parameter("url", parameter).alias(parameter), "events"))
+
+
+# ----------------------------------------------------------------- checks
+
+RANGES = {
+    "stg_race_entries": [("post_position", 1, 20), ("speed_figure", 0, 150),
+                         ("odds_decimal", 0, 100)],
+    "stg_race_cards": [("race_number", 1, 15), ("distance_furlongs", 2, 20)],
+    "stg_race_results": [("finish_position", 1, 20), ("win_payout", 2, 1000),
+                         ("place_payout", 2, 500), ("show_payout", 2, 200)],
+    "stg_race_payouts": [("race_number", 1, 15), ("win_payout", 2, 10000)],
+    "stg_hrn_speed_results": [("hrn_speed_figure", 0, 150), ("power_ranking", 1, 500)],
+}
+
+
+def check_accepted_ranges(spark, root):
+    w = warehouse(spark, root)
+    parts = []
+    for table, specs in RANGES.items():
+        df = w.table(table)
+        flags = F.array(*[F.when(~F.coalesce(F.col(c).between(lo, hi), F.lit(True)),
+                                 F.struct(F.lit(c).alias("column_name"),
+                                          F.col(c).cast("string").alias("value")))
+                          for c, lo, hi in specs])
+        parts.append(df.select(F.lit(table).alias("table_name"), "id",
+                               F.explode(flags).alias("f"))
+                     .where(F.col("f").isNotNull())
+                     .select("table_name", "id", "f.column_name", "f.value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_accepted_values(spark, root):
+    from paddock.operators import quality as Qc
+    from paddock.operators.staging import ITEM_TYPES
+    from paddock.plans.data_tests import SURFACE_VALUES
+    items = T.crawl_items(spark, root).select(
+        F.get_json_object("item_json", "$.type").alias("item_type"))
+    a = Qc.accepted_values(items, "item_type", ITEM_TYPES).select(
+        F.lit("item_type").alias("check_name"), "value", "occurrences")
+    b = Qc.accepted_values(warehouse(spark, root).stg_race_cards, "surface_type",
+                           SURFACE_VALUES).select(F.lit("surface_type").alias("check_name"),
+                                                  "value", "occurrences")
+    return a.unionByName(b)
+
+
+def check_at_least_one(spark, root):
+    from paddock.operators import quality as Qc
+    return Qc.at_least_one(warehouse(spark, root).stg_race_entries, "speed_figure",
+                           ["track_name", "race_date", "race_number"])
+
+
+def check_cardinality_equality(spark, root):
+    from paddock.operators import quality as Qc
+    w = warehouse(spark, root)
+    return Qc.cardinality_equality(w.stg_race_entries, "track_name", w.stg_hrn_speed_results,
+                                   "track_name")
+
+
+def check_equal_rowcount(spark, root):
+    from paddock.operators import quality as Qc
+    w = warehouse(spark, root)
+    return Qc.equal_rowcount(w.stg_race_entries, w.stg_hrn_speed_results,
+                             ["track_name", "race_date", "race_number"])
+
+
+def check_fewer_rows_than(spark, root):
+    from paddock.operators import quality as Qc
+    w = warehouse(spark, root)
+    return Qc.fewer_rows_than(w.stg_race_results, w.stg_race_entries,
+                              ["track_name", "race_date", "race_number"])
+
+
+def check_expressions(spark, root):
+    from paddock.plans.data_tests import SUITE
+    s = warehouse(spark, root).fct_news_with_sentiment
+    exprs = [(col, args) for model, col, kind, args in SUITE
+             if kind == "expression_is_true" and model == "fct_news_with_sentiment"]
+    flags = F.array(*[F.when(~F.coalesce(F.expr(e), F.lit(True)), F.lit(name))
+                      for name, e in exprs])
+    return (s.select("news_key", F.explode(flags).alias("expression"))
+            .where(F.col("expression").isNotNull()))
+
+
+def check_not_accepted_values(spark, root, values=("SCR", "")):
+    from paddock.operators import quality as Qc
+    return Qc.not_accepted_values(warehouse(spark, root).stg_race_entries, "odds", values)
+
+
+def check_not_constant(spark, root):
+    from paddock.operators import quality as Qc
+    return Qc.not_constant(warehouse(spark, root).stg_race_cards, "surface_type", ["track_name"])
+
+
+def check_not_empty_string(spark, root):
+    from paddock.operators import quality as Qc
+    w = warehouse(spark, root)
+    a = Qc.not_empty_string(w.stg_race_payouts, "track_name").select(
+        F.lit("stg_race_payouts").alias("table_name"), "id",
+        F.lit("track_name").alias("column_name"))
+    b = Qc.not_empty_string(w.stg_hrn_speed_results, "horse_name").select(
+        F.lit("stg_hrn_speed_results").alias("table_name"), "id",
+        F.lit("horse_name").alias("column_name"))
+    return a.unionByName(b)
+
+
+def check_not_null(spark, root, columns=("id", "track_name", "race_date", "horse_name")):
+    from paddock.operators import quality as Qc
+    return Qc.not_null(warehouse(spark, root).stg_race_entries, list(columns))
+
+
+def check_not_null_proportion(spark, root, at_least: float = 0.99, at_most: float = 1.0):
+    from paddock.operators import quality as Qc
+    items = T.crawl_items(spark, root).dropDuplicates(["item_id"])
+    return Qc.not_null_proportion(items, "crawl_run_id", at_least, at_most, ["spider_name"])
+
+
+def check_recency(spark, root, as_of=None, interval=None):
+    import datetime as dt
+    from paddock.operators import quality as Qc
+    return Qc.recency(T.envelope(spark, root), "created_at", ["item_type"], as_of,
+                      interval or dt.timedelta(days=1))
+
+
+def check_relationships(spark, root):
+    from paddock.operators import quality as Qc
+    from paddock.plans.data_tests import RELATIONSHIPS
+    w = warehouse(spark, root)
+    out = None
+    for model, col, to, field in RELATIONSHIPS:
+        part = (Qc.relationships(w.table(model), col, w.table(to), field)
+                .groupBy(F.col(col).alias("orphan_key"))
+                .agg(F.count(F.lit(1)).alias("occurrences"))
+                .select(F.lit(f"{model}.{col} -> {to}.{field}").alias("relationship"),
+                        "orphan_key", "occurrences"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_run_overlaps(spark, root):
+    from paddock.operators import quality as Qc
+    runs = T.crawl_runs(spark, root).where(F.col("finished_at").isNotNull())
+    return Qc.mutually_exclusive_ranges(runs, "started_at", "finished_at", ["spider_name"],
+                                        ["started_at", "id"]).select("id", "spider_name",
+                                                                     "reason")
+
+
+def check_sequential_race_numbers(spark, root):
+    from paddock.operators import quality as Qc
+    races = warehouse(spark, root).fct_races.select("track_name", "race_date",
+                                                    "race_number").distinct()
+    return Qc.sequential_values(races, "race_number", ["track_name", "race_date"]).select(
+        "track_name", "race_date", "race_number",
+        F.col("previous_value").alias("previous_number"))
+
+
+def check_unique_combination(spark, root):
+    from paddock.operators import quality as Qc
+    return Qc.unique_combination(warehouse(spark, root).stg_race_entries,
+                                 ["track_name", "race_date", "race_number", "horse_name"])
+
+
+UNIQUE_KEYS = [("dim_trainers", "trainer_key"), ("dim_jockeys", "jockey_key"),
+               ("dim_owners", "owner_key"), ("dim_tracks", "track_key"),
+               ("dim_horses", "horse_key"), ("fct_races", "race_key"),
+               ("fct_race_entries", "entry_key"), ("fct_race_results", "result_key"),
+               ("fct_race_payouts", "payout_key"),
+               ("fct_horse_speed_figures", "speed_figure_key"), ("fct_news", "news_key")]
+
+
+def check_unique_keys(spark, root):
+    from paddock.operators import quality as Qc
+    w = warehouse(spark, root)
+    tables = [(t, c, w.table(t)) for t, c in UNIQUE_KEYS]
+    tables.append(("raw_scraped_data", "data_hash", w.raw))
+    out = None
+    for t, c, df in tables:
+        part = Qc.unique(df, c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                       F.col("value").cast("string").alias("value"),
+                                       "occurrences")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def run_data_tests(spark, root, as_of=None, failures_path=None):
+    from paddock.plans.data_tests import run_suite
+    w = warehouse(spark, root, as_of)
+    tables = {name: w.table(name) for name in w.TABLES}
+    tables["raw_scraped_data"] = w.raw
+    tables["crawl_runs"] = T.crawl_runs(spark, root)
+    extra = {"assert_race_entries_have_results": (
+        "fct_race_entries", R.races_missing_results(w.fct_races, w.fct_race_entries,
+                                                    w.fct_race_results, as_of))}
+    return run_suite(spark, tables, extra=extra, failures_path=failures_path)
+
+
+# -------------------------------------------------------------- reshaping
+
+def daily_item_type_pivot(spark, root):
+    from paddock.operators.reshape import pivot
+    from paddock.operators.staging import ITEM_TYPES
+    order = ["race_entry", "race_card", "race_result", "race_payout", "hrn_speed_result",
+             "track_info", "news"]
+    raw = T.envelope(spark, root).select(F.to_date("created_at").alias("day"), "item_type")
+    out = pivot(raw, ["day"], "item_type", [t for t in order if t in ITEM_TYPES])
+    return out.select("day", *[F.col(t).cast("bigint").alias(t) for t in order])
+
+
+def unpivot_race_payouts(spark, root):
+    from paddock.operators.reshape import unpivot
+    cols = [f"{n}_payout" for n in ("win", "place", "show", "exacta", "trifecta", "superfecta")]
+    p = warehouse(spark, root).stg_race_payouts.select("id", *cols)
+    return unpivot(p, ["id"], "string")
+
+
+def union_staging_tables(spark, root):
+    from paddock.operators.reshape import union_tables
+    w = warehouse(spark, root)
+    names = ["stg_race_entries", "stg_race_cards", "stg_race_results", "stg_race_payouts",
+             "stg_hrn_speed_results", "stg_track_info", "stg_news"]
+    return union_tables({n: w.table(n) for n in names})
+
+
+def race_calendar_spine(spark, root):
+    from paddock.operators.reshape import date_spine
+    cards = warehouse(spark, root).stg_race_cards
+    spine = date_spine(cards, F.min("race_date"), F.date_add(F.max("race_date"), 1))
+    counts = cards.groupBy(F.col("race_date").alias("day")).agg(F.count(F.lit(1)).alias("cards"))
+    return (spine.join(counts, "day", "left")
+            .select("day", F.coalesce("cards", F.lit(0)).alias("cards")))
+
+
+def top_values(spark, root, column: str = "jockey", limit: int = 10):
+    from paddock.operators.reshape import top_values as top
+    return top(warehouse(spark, root).stg_race_entries, column, limit)
+
+
+def blank_to_null_columns(spark, root,
+                          exclude=("missing_horse_name", "missing_track_name",
+                                   "missing_race_date")):
+    from paddock.operators.reshape import blank_to_null, select_except
+    return blank_to_null(select_except(warehouse(spark, root).stg_race_entries, exclude))
+
+
+def odds_buckets(spark, root, lo: float = 0.0, hi: float = 50.0, n: int = 10):
+    from paddock.operators.reshape import bucketize
+    e = warehouse(spark, root).stg_race_entries.where(F.col("odds_decimal").isNotNull())
+    return (e.groupBy(bucketize(F.col("odds_decimal").cast("double"), lo, hi, n).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("entries")))
+
+
+def payout_margins(spark, root):
+    from paddock.operators.reshape import safe_add, safe_divide, safe_subtract
+    p = warehouse(spark, root).stg_race_payouts
+    return p.select("id",
+                    safe_add("win_payout", "place_payout", "show_payout")
+                    .cast("decimal(12,2)").alias("wps_total"),
+                    safe_subtract("total_pool", "win_pool").cast("decimal(14,2)")
+                    .alias("other_pool"),
+                    safe_divide("win_pool", "total_pool").alias("win_share"))
