@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import surrogate_key
+from paddock.operators.staging import STAGE_RACE_ENTRIES_SQL
 from paddock.operators.common import as_of_ts, lookup_key, with_activity
 
 DIM_TAIL = ["update_dt", "last_seen_dt", "is_active", "create_dt"]
@@ -107,3 +108,15 @@ def dim_horses(entries: DataFrame, results: DataFrame, speed: DataFrame,
                      "current_trainer_key", "current_jockey", "current_jockey_key",
                      "current_owner", "current_owner_key", "age", "sex", "career_earnings",
                      *DIM_TAIL)
+
+
+# Reference SQL (DuckDB) for the trainer dimension at the default clock
+# (2026-01-01), over the staged entries SQL.
+DIM_TRAINERS_SQL = "with stg as (" + STAGE_RACE_ENTRIES_SQL + ")" + r"""
+select md5(trainer) as trainer_key, trainer as trainer_name, count(*) as total_entries,
+       max(scraped_dt) as update_dt, max(scraped_dt)::date as last_seen_dt,
+       coalesce(max(scraped_dt)::date >= date '2026-01-01' - interval 365 day, false) as is_active,
+       timestamp '2026-01-01 00:00:00' as create_dt
+from stg where trainer is not null and trainer <> ''
+group by trainer
+"""

@@ -160,3 +160,17 @@ def deduplicate(df: DataFrame, partition_by, order_by) -> DataFrame:
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
+
+
+# Reference SQL (DuckDB) for stored items per day pivoted by type.
+DAILY_ITEM_TYPE_PIVOT_SQL = r"""
+select created_at::date as day,
+       count(*) filter (where item_type = 'race_entry') as race_entry,
+       count(*) filter (where item_type = 'race_card') as race_card,
+       count(*) filter (where item_type = 'race_result') as race_result,
+       count(*) filter (where item_type = 'race_payout') as race_payout,
+       count(*) filter (where item_type = 'hrn_speed_result') as hrn_speed_result,
+       count(*) filter (where item_type = 'track_info') as track_info,
+       count(*) filter (where item_type = 'news') as news
+from raw_scraped_data group by 1
+"""

@@ -287,3 +287,76 @@ STAGING_TABLES = {
     "stg_track_info": "track_info",
     "stg_news": "news",
 }
+
+
+# Reference SQL (DuckDB) for staged race entries, used to test the job.
+STAGE_RACE_ENTRIES_SQL = r"""
+with p as (
+  select id, spider_name, source_url, data_hash, created_at as scraped_dt,
+         raw_data->>'track_name' as t, raw_data->>'race_date' as d,
+         raw_data->>'race_number' as n, raw_data->>'horse_name' as h,
+         raw_data->>'post_position' as pp, raw_data->>'speed_figure' as sf,
+         raw_data->>'sire' as sire, raw_data->>'trainer' as trainer,
+         raw_data->>'jockey' as jockey, raw_data->>'odds' as odds
+  from raw_scraped_data where item_type = 'race_entry'
+), typed as (
+  select id, spider_name, trim(t, ' ') as track_name,
+         coalesce(case when regexp_full_match(trim(d, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(d, ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(d, ' '), '%B %d, %Y')::date) as race_date,
+         case when regexp_full_match(trim(n, ' '), '[0-9]+') then try_cast(trim(n, ' ') as integer) end as race_number,
+         trim(h, ' ') as horse_name,
+         case when regexp_full_match(pp, '[0-9]+') then try_cast(pp as integer) end as post_position,
+         case when regexp_full_match(sf, '[0-9]+') then try_cast(sf as integer) end as speed_figure,
+         trim(sire, ' ') as sire, trim(trainer, ' ') as trainer, trim(jockey, ' ') as jockey,
+         trim(odds, ' ') as odds,
+         case when regexp_full_match(odds, '[0-9]+/[0-9]+') then
+                case when try_cast(split_part(odds, '/', 2) as double) = 0 then null
+                     else round(try_cast(split_part(odds, '/', 1) as double)
+                                / try_cast(split_part(odds, '/', 2) as double), 6) end
+              when regexp_full_match(odds, '[0-9]+[.][0-9]+') then round(try_cast(odds as double), 6)
+         end as odds_decimal,
+         source_url, data_hash, scraped_dt
+  from p
+)
+select id, spider_name, track_name, race_date, race_number, horse_name, post_position,
+       speed_figure, sire, trainer, jockey, odds, odds_decimal,
+       false as missing_horse_name, false as missing_track_name, false as missing_race_date,
+       source_url, data_hash, scraped_dt
+from typed
+where coalesce(horse_name, '') <> '' and coalesce(track_name, '') <> '' and race_date is not null
+"""
+
+# Reference SQL (DuckDB) for staged race results.
+STAGE_RACE_RESULTS_SQL = r"""
+with p as (
+  select id, spider_name, source_url, data_hash, created_at as scraped_dt,
+         raw_data->>'track_name' as t, raw_data->>'race_date' as d,
+         raw_data->>'race_number' as n, raw_data->>'horse_name' as h,
+         raw_data->>'finish_position' as fp, raw_data->>'win_payout' as w,
+         raw_data->>'place_payout' as pl, raw_data->>'show_payout' as sh
+  from raw_scraped_data where item_type = 'race_result'
+), typed as (
+  select *, trim(t, ' ') as track_name, trim(h, ' ') as horse_name,
+         coalesce(case when regexp_full_match(trim(d, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(d, ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(d, ' '), '%B %d, %Y')::date) as race_date,
+         case when regexp_full_match(trim(n, ' '), '[0-9]+') then try_cast(trim(n, ' ') as integer) end as race_number,
+         try_cast(trim(fp, ' ') as integer) as finish_position
+  from p
+)
+select id, spider_name, track_name, race_date, race_number, horse_name, finish_position,
+       trim(w, ' ') as win_payout_raw, trim(pl, ' ') as place_payout_raw, trim(sh, ' ') as show_payout_raw,
+       case when w not in ('', '-') and regexp_matches(w, '[0-9]')
+            then try_cast(regexp_replace(w, '[^0-9.]', '', 'g') as decimal(10,2)) end as win_payout,
+       case when pl not in ('', '-') and regexp_matches(pl, '[0-9]')
+            then try_cast(regexp_replace(pl, '[^0-9.]', '', 'g') as decimal(10,2)) end as place_payout,
+       case when sh not in ('', '-') and regexp_matches(sh, '[0-9]')
+            then try_cast(regexp_replace(sh, '[^0-9.]', '', 'g') as decimal(10,2)) end as show_payout,
+       finish_position = 1 as is_winner, finish_position <= 3 as in_money,
+       false as missing_horse_name, false as missing_track_name, false as missing_race_date,
+       false as missing_finish_position, source_url, data_hash, scraped_dt
+from typed
+where coalesce(horse_name, '') <> '' and coalesce(track_name, '') <> ''
+  and race_date is not null and finish_position is not null
+"""

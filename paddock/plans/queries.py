@@ -429,7 +429,8 @@ def union_staging_tables(spark, root):
     w = warehouse(spark, root)
     names = ["stg_race_entries", "stg_race_cards", "stg_race_results", "stg_race_payouts",
              "stg_hrn_speed_results", "stg_track_info", "stg_news"]
-    return union_tables({n: w.table(n) for n in names})
+    return union_tables({n: w.table(n) for n in names}).select("_source_relation", "id",
+                                                              "data_hash")
 
 
 def race_calendar_spine(spark, root):
@@ -450,7 +451,8 @@ def blank_to_null_columns(spark, root,
                           exclude=("missing_horse_name", "missing_track_name",
                                    "missing_race_date")):
     from paddock.operators.reshape import blank_to_null, select_except
-    return blank_to_null(select_except(warehouse(spark, root).stg_race_entries, exclude))
+    out = blank_to_null(select_except(warehouse(spark, root).stg_race_entries, exclude))
+    return out.select("id", "horse_name", "sire", "trainer", "jockey", "odds")
 
 
 def odds_buckets(spark, root, lo: float = 0.0, hi: float = 50.0, n: int = 10):
