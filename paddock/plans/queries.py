@@ -471,3 +471,74 @@ def payout_margins(spark, root):
                     safe_subtract("total_pool", "win_pool").cast("decimal(14,2)")
                     .alias("other_pool"),
                     safe_divide("win_pool", "total_pool").alias("win_share"))
+
+
+# ------------------------------------------------------------- extraction
+
+def extract_track_info(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_track_info(T.stored_pages(spark, root))
+
+
+def extract_race_cards(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_race_cards(T.stored_pages(spark, root))
+
+
+def extract_race_entries(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_race_entries(T.stored_pages(spark, root))
+
+
+def extract_race_results(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_race_results(T.stored_pages(spark, root))
+
+
+def extract_exotic_payouts(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_exotic_payouts(T.stored_pages(spark, root))
+
+
+def extract_speed_results(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_speed_results(T.stored_pages(spark, root))
+
+
+def extract_articles(spark, root, content_selector: str = "article p"):
+    from paddock.operators import extract as X
+    return X.extract_articles(T.stored_pages(spark, root), content_selector)
+
+
+def extract_power_rankings(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_power_rankings(T.stored_pages(spark, root))
+
+
+def extract_links(spark, root):
+    from paddock.operators import extract as X
+    return X.extract_links(T.stored_pages(spark, root))
+
+
+def expand_pagination(spark, root):
+    from paddock.operators import extract as X
+    return X.expand_pagination(T.stored_pages(spark, root))
+
+
+def date_frontier(spark, root, start=None, end=None, as_of=None):
+    from paddock.operators import extract as X
+    return X.date_frontier(X.extract_links(T.stored_pages(spark, root)), start, end, as_of)
+
+
+def check_pages_match_items(spark, root):
+    """Runners on stored pages against runners in delivered items, both ways."""
+    from paddock.operators import extract as X
+    from paddock.operators import quality as Qc
+    from paddock.operators.staging import payload_schema
+    cols = ["url", "race_number", "horse_name"]
+    a = X.extract_race_entries(T.stored_pages(spark, root)).select(*cols)
+    schema = payload_schema(["type", "url", "race_number", "horse_name"])
+    b = (T.crawl_items(spark, root).select(F.from_json("item_json", schema).alias("p"))
+         .where(F.col("p.type") == "race_entry")
+         .select(*[F.trim(F.col(f"p.{c}")).alias(c) for c in cols]))
+    return Qc.equality(a, b, cols)
