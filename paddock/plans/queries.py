@@ -542,3 +542,57 @@ def check_pages_match_items(spark, root):
          .where(F.col("p.type") == "race_entry")
          .select(*[F.trim(F.col(f"p.{c}")).alias(c) for c in cols]))
     return Qc.equality(a, b, cols)
+
+
+# --------------------------------------------------------------- streaming
+
+def _await(queries):
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_ingest_items(spark, root):
+    """Run the ingest stream over the delivered items; the stored rows after it."""
+    from paddock.streaming import jobs as J
+    out = J.scratch_folder(spark, "stream-ingest")
+    items = J.read_items_stream(spark, f"{root.rstrip('/')}/crawl_items.parquet")
+    _await(J.stream_ingest(items, T.envelope(spark, root), f"{out}/envelope",
+                           f"{out}/quarantine", f"{out}/checkpoint"))
+    return J.stored_envelope(spark, f"{out}/envelope").select("data_hash", "item_type",
+                                                              "created_at")
+
+
+def stream_stage_items(spark, root):
+    """Run the staging stream over the envelope; (item_type, id, data_hash) staged."""
+    from paddock.operators.staging import STAGING_TABLES
+    from paddock.streaming import jobs as J
+    out = J.scratch_folder(spark, "stream-stage")
+    raw = J.read_items_stream(spark, f"{root.rstrip('/')}/raw_scraped_data.parquet")
+    _await(J.stream_stage(raw, f"{out}/tables", f"{out}/checkpoint"))
+    parts = [df.select(F.lit(STAGING_TABLES[t]).alias("item_type"), "id", "data_hash")
+             for t, df in J.staged_tables(spark, f"{out}/tables").items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def stream_crawl_rates(spark, root, lateness: str = "1 hour"):
+    """Run the crawl-rate streams over the events; rates per spider and window."""
+    from paddock.streaming import jobs as J
+    out = J.scratch_folder(spark, "stream-rates")
+    events = J.read_items_stream(spark, f"{root.rstrip('/')}/crawl_events.parquet")
+    _await(J.stream_rates(events, f"{out}/sink", f"{out}/checkpoint", lateness))
+    return J.streamed_rates(spark, f"{out}/sink")
+
+
+def stream_alerts(spark, root):
+    """Run the alert-state stream over the metric samples; the transitions emitted."""
+    from paddock.streaming import jobs as J
+    out = J.scratch_folder(spark, "stream-alerts")
+    samples = J.read_items_stream(spark, f"{root.rstrip('/')}/metric_samples.parquet")
+    _await(J.stream_alerts(samples, f"{out}/sink", f"{out}/checkpoint"))
+    df = spark.read.parquet(f"{out}/sink")
+    return df.select("rule", F.map_from_entries("skey").alias("labels"), "state",
+                     F.col("since").cast("timestamp_ntz").alias("since"),
+                     F.col("at").cast("timestamp_ntz").alias("at"))
