@@ -596,3 +596,12 @@ def stream_alerts(spark, root):
     return df.select("rule", F.map_from_entries("skey").alias("labels"), "state",
                      F.col("since").cast("timestamp_ntz").alias("since"),
                      F.col("at").cast("timestamp_ntz").alias("at"))
+
+
+def export_items_feed(spark, root, item_type: str = "race_entry", fmt: str = "jsonl"):
+    """Write one item type's feed to a fresh folder and read it back."""
+    from paddock.plans.refresh import export_items, read_feed
+    from paddock.streaming.jobs import scratch_folder
+    path = scratch_folder(spark, f"feed-{item_type}")
+    export_items(T.envelope(spark, root), item_type, path, fmt)
+    return read_feed(spark, item_type, path, fmt)
