@@ -396,6 +396,9 @@ def check_unique_keys(spark, root):
 def run_data_tests(spark, root, as_of=None, failures_path=None):
     from paddock.plans.data_tests import run_suite
     w = warehouse(spark, root, as_of)
+    # Every table feeds several tests; cache each so it is computed once.
+    for name in w.TABLES:
+        w.__dict__[name] = w.table(name).cache()
     tables = {name: w.table(name) for name in w.TABLES}
     tables["raw_scraped_data"] = w.raw
     tables["crawl_runs"] = T.crawl_runs(spark, root)

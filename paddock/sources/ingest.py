@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.operators.common import spread
 from paddock.operators.staging import ITEM_TYPES
 from paddock.session import checkpoint_dir
 
@@ -59,7 +60,7 @@ def _canonical_udf(texts: pd.Series) -> pd.DataFrame:
 
 def fingerprint_items(items: DataFrame, json_col: str = "item_json") -> DataFrame:
     """Add `raw_data` (canonical JSON), `data_hash`, `item_type`, `source_url`, `parsed`."""
-    df = items.withColumn("_c", _canonical_udf(F.col(json_col)))
+    df = spread(items).withColumn("_c", _canonical_udf(F.col(json_col)))
     return df.select(
         *items.columns,
         F.col("_c.canonical").alias("raw_data"),
