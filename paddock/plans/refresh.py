@@ -82,7 +82,7 @@ def incremental_refresh(raw: DataFrame, item_type: str, target: DataFrame | None
         return delta
     if not _same_schema(delta, target):
         raise SchemaChanged(f"staged {item_type} rows do not match the target table's schema")
-    kept = target.join(delta.select("data_hash"), "data_hash", "left_anti")
+    kept = target.join(delta.select("data_hash"), "data_hash", "left_anti").select(*target.columns)
     return kept.unionByName(delta)
 
 
