@@ -154,16 +154,41 @@ def recency(df: DataFrame, col: str, group_by=(), as_of=None,
         F.col("newest").isNull() | (F.col("newest") < limit))
 
 
+def next_in_order(df: DataFrame, partition_by, order_by, value: str,
+                  bucket: Column) -> DataFrame:
+    """Add `_next`: `value` of the following row per partition in `order_by` order.
+
+    Rows are first split into buckets (for example the day of a timestamp), so
+    no task holds a whole partition; the last row of a bucket takes the first
+    row of the next non-empty bucket, found on the small bucket-level table.
+    `bucket` must be non-decreasing in the `order_by` order.
+    """
+    part = list(partition_by)
+    order = list(order_by)
+    df = df.withColumn("_b", bucket)
+    w = Window.partitionBy(*part, "_b").orderBy(*order)
+    df = df.withColumn("_next", F.lead(value).over(w))
+    firsts = (df.groupBy(*part, "_b")
+              .agg(F.min_by(F.col(value), F.struct(*order)).alias("_first")))
+    wb = Window.partitionBy(*part).orderBy("_b")
+    carry = firsts.select(*part, "_b", F.lead("_first").over(wb).alias("_carry"))
+    cond = [df[c].eqNullSafe(carry[c]) for c in part] + [df["_b"] == carry["_b"]]
+    out = df.join(carry, cond, "left").select(
+        df["*"], carry["_carry"]).withColumn("_next", F.coalesce("_next", "_carry"))
+    return out.drop("_carry", "_b")
+
+
 def mutually_exclusive_ranges(df: DataFrame, lo: str, hi: str, partition_by, order_by=None,
                               allow_overlap_at_edge: bool = True) -> DataFrame:
     """Rows whose range is inverted or runs past the start of the next range.
 
     Adds `reason` (`inverted` or `overlap`); gaps and zero-length ranges pass.
+    The next range is found within day buckets of the range start, so one
+    busy partition key never lands whole in a single task.
     """
     order = order_by or [lo]
-    w = Window.partitionBy(*partition_by).orderBy(*order)
-    nxt = F.lead(lo).over(w)
-    df = df.withColumn("_next_lo", nxt)
+    df = next_in_order(df, partition_by, order, lo, F.to_date(F.col(lo)))
+    df = df.withColumnRenamed("_next", "_next_lo")
     inverted = df.where(F.col(hi) < F.col(lo)).withColumn("reason", F.lit("inverted"))
     cmp = (F.col(hi) > F.col("_next_lo")) if allow_overlap_at_edge else (F.col(hi) >= F.col("_next_lo"))
     overlap = df.where(cmp).withColumn("reason", F.lit("overlap"))
