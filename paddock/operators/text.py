@@ -32,9 +32,10 @@ def news_sentiment(news: DataFrame, min_words: int = 10, max_words: int = 10000)
     Built in three projections (cleaned text and metrics, term counts,
     scores) so the cleaned text is computed once per article.
     """
+    from paddock.operators.common import spread
     content = F.col("content")
     t = F.trim(content)
-    step1 = news.withColumns({
+    step1 = spread(news).withColumns({
         "_words": X.word_count(content),
         "_chars": F.length(t),
         "_sentences": X.sentence_count(content),
@@ -97,8 +98,8 @@ SENTIMENT_COLUMNS = ["overall_sentiment_score", "basic_sentiment_score", "racing
                      "sentiment_confidence", "is_quality_content"]
 
 
-def entity_columns(content: Column) -> dict:
-    low = F.lower(content)
+def entity_columns(content: Column, low: Column) -> dict:
+    """Entity expressions over the article text and its lower-cased copy."""
     return {
         "extracted_horse_names": X.horse_names(content),
         "capitalized_words_count": X.capitalized_count(content),
@@ -123,7 +124,9 @@ def news_entities(sentiment: DataFrame, news: DataFrame = None, tracks: DataFram
     Every article is tagged, including those that failed the quality gate.
     The track key is looked up in the tracks dimension when given.
     """
-    df = sentiment.withColumns(entity_columns(F.col("content")))
+    # Lower-case the text once, in its own projection, for all rule lists.
+    df = sentiment.withColumn("_low", F.lower("content"))
+    df = df.withColumns(entity_columns(F.col("content"), F.col("_low"))).drop("_low")
     if tracks is not None:
         t = tracks.select(F.col("track_name").alias("_tn"),
                           F.col("track_key").alias("extracted_track_key"))

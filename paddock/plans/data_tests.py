@@ -172,46 +172,81 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
               failures_path: str | None = None) -> DataFrame:
     """Run the suite over `tables` (name -> DataFrame); one row per test.
 
-    `extra` maps further test names to (model, DataFrame of failing rows).
-    When `failures_path` is given the failing rows of each test are written
-    under `<failures_path>/<test_name>`.
+    All tests share three shuffles: row-level tests become (test, flag) rows
+    aggregated together; key tests and accepted-value tests become (test,
+    value) rows grouped together; reference tests become (test, key) rows on
+    both sides of one anti join.  `extra` maps further test names to (model,
+    DataFrame of failing rows).  When `failures_path` is given the failing rows
+    of each test are written under `<failures_path>/<test_name>`.
     """
-    missing, per_model, grouped = [], {}, []
+    known, missing = [], []
+    flags, values, children, parents = [], [], [], []
     for model, column, kind, args in suite:
         name = test_name(model, column, kind, args)
         df = tables.get(model)
         if df is None or _missing(df, column, kind, args):
             missing.append((name, model))
             continue
-        if kind in ("not_null", "accepted_range", "expression_is_true"):
-            per_model.setdefault(model, []).append((name, _row_condition(kind, column, args)))
-        else:
-            grouped.append((name, model, failing_rows(tables, model, column, kind, args)))
+        known.append((name, model))
         if failures_path:
             failing_rows(tables, model, column, kind, args).write.mode("overwrite") \
                 .parquet(f"{failures_path}/{name}")
+        if kind in ("not_null", "accepted_range", "expression_is_true"):
+            flags.append((model, name, _row_condition(kind, column, args)))
+        elif kind in ("unique", "accepted_values"):
+            v = F.col(column)
+            rows = df.where(v.isNotNull()) if kind == "unique" else \
+                df.where(_row_condition(kind, column, args))
+            values.append(rows.select(F.lit(name).alias("test_name"),
+                                      v.cast("string").alias("value"),
+                                      F.lit(kind == "unique").alias("dup_only")))
+        elif kind == "relationships":
+            to, field = args
+            children.append(df.where(F.col(column).isNotNull()).select(
+                F.lit(name).alias("test_name"), F.col(column).cast("string").alias("key")))
+            parents.append(tables[to].select(F.lit(name).alias("test_name"),
+                                             F.col(field).cast("string").alias("key")))
     parts = []
-    for model, checks in per_model.items():
-        agg = tables[model].agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in
-                                  enumerate(checks)])
-        stack = ", ".join(f"'{name}', c{i}" for i, (name, _) in enumerate(checks))
-        parts.append(agg.selectExpr(f"stack({len(checks)}, {stack}) as (test_name, failures)")
-                     .withColumn("model", F.lit(model)))
-    for name, model, rows in grouped:
-        parts.append(rows.agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(name).alias("test_name"), "failures",
-                             F.lit(model).alias("model")))
+    by_model = {}
+    for model, name, cond in flags:
+        by_model.setdefault(model, []).append((name, cond))
+    flag_rows = []
+    for model, checks in by_model.items():
+        arr = F.array(*[F.struct(F.lit(n).alias("test_name"), c.cast("int").alias("bad"))
+                        for n, c in checks])
+        flag_rows.append(tables[model].select(F.explode(arr).alias("t")).select("t.*"))
+    if flag_rows:
+        parts.append(_union(flag_rows).groupBy("test_name").agg(
+            F.sum("bad").cast("bigint").alias("failures")))
+    if values:
+        grouped = _union(values).groupBy("test_name", "value", "dup_only").agg(
+            F.count(F.lit(1)).alias("n"))
+        parts.append(grouped.where(~F.col("dup_only") | (F.col("n") > 1))
+                     .groupBy("test_name").agg(F.count(F.lit(1)).alias("failures")))
+    if children:
+        orphans = _union(children).join(_union(parents).distinct(), ["test_name", "key"],
+                                        "left_anti")
+        parts.append(orphans.groupBy("test_name").agg(F.count(F.lit(1)).alias("failures")))
     for name, (model, rows) in (extra or {}).items():
+        known.append((name, model))
         parts.append(rows.agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(name).alias("test_name"), "failures",
-                             F.lit(model).alias("model")))
+                     .select(F.lit(name).alias("test_name"), "failures"))
         if failures_path:
             rows.write.mode("overwrite").parquet(f"{failures_path}/{name}")
+    listing = spark.createDataFrame(known, "test_name string, model string")
+    counts = _union(parts) if parts else spark.createDataFrame(
+        [], "test_name string, failures bigint")
+    found = listing.join(counts, "test_name", "left").select(
+        "test_name", "model", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     if missing:
-        parts.append(spark.createDataFrame(
-            [(n, None, m) for n, m in missing], "test_name string, failures bigint, model string"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("test_name", "model", F.col("failures").cast("bigint").alias("failures"),
-                      F.coalesce(F.col("failures") == 0, F.lit(False)).alias("passed"))
+        found = found.unionByName(spark.createDataFrame(
+            [(n, m, None) for n, m in missing], "test_name string, model string, failures bigint"))
+    return found.select("test_name", "model", "failures",
+                        F.coalesce(F.col("failures") == 0, F.lit(False)).alias("passed"))
+
+
+def _union(dfs):
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out

@@ -396,9 +396,13 @@ def check_unique_keys(spark, root):
 def run_data_tests(spark, root, as_of=None, failures_path=None):
     from paddock.plans.data_tests import run_suite
     w = warehouse(spark, root, as_of)
-    # Every table feeds several tests; cache each so it is computed once.
+    # Every table feeds several tests: checkpoint each, in dependency order, to
+    # the shared checkpoint folder, so it is computed once, later tables build
+    # on the stored copy, and the suite plans over short lineages.
+    from paddock.session import checkpoint_dir
+    checkpoint_dir(spark)
     for name in w.TABLES:
-        w.__dict__[name] = w.table(name).cache()
+        w.__dict__[name] = w.table(name).checkpoint(eager=True)
     tables = {name: w.table(name) for name in w.TABLES}
     tables["raw_scraped_data"] = w.raw
     tables["crawl_runs"] = T.crawl_runs(spark, root)
