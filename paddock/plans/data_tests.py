@@ -10,12 +10,16 @@ lacks is reported as failed with a NULL count instead of aborting the run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators import quality as Q
 from paddock.operators.staging import ITEM_TYPES
 
+log = logging.getLogger(__name__)
+
 SURFACE_VALUES = ["Dirt", "Turf", "Synthetic", "All Weather", "Unknown"]
 
 
@@ -172,27 +176,34 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
               failures_path: str | None = None) -> DataFrame:
     """Run the suite over `tables` (name -> DataFrame); one row per test.
 
-    All tests share three shuffles: row-level tests become (test, flag) rows
-    aggregated together; key tests and accepted-value tests become (test,
-    value) rows grouped together; reference tests become (test, key) rows on
-    both sides of one anti join.  `extra` maps further test names to (model,
-    DataFrame of failing rows).  When `failures_path` is given the failing rows
-    of each test are written under `<failures_path>/<test_name>`.
+    Every test is resolved first: tests naming an absent table or column are
+    logged before any job runs and reported failed with a NULL count.  The
+    failing rows of all tests form one table of (`test_name`, `detail`), where
+    `detail` is the failing row (or value and count, or orphan key) as JSON.
+    It is built with three shuffles in all: row-level tests flag rows of one
+    scan per table; key and accepted-value tests share one aggregation; all
+    reference tests share one anti join.  When `failures_path` is given the
+    failing rows are written there once, partitioned by test, and the counts
+    are read back from that stored copy.  `extra` maps further test names to
+    (model, DataFrame of failing rows).
     """
-    known, missing = [], []
-    flags, values, children, parents = [], [], [], []
+    known, missing, planned = [], [], []
     for model, column, kind, args in suite:
         name = test_name(model, column, kind, args)
         df = tables.get(model)
         if df is None or _missing(df, column, kind, args):
             missing.append((name, model))
-            continue
-        known.append((name, model))
-        if failures_path:
-            failing_rows(tables, model, column, kind, args).write.mode("overwrite") \
-                .parquet(f"{failures_path}/{name}")
+        else:
+            known.append((name, model))
+            planned.append((name, model, column, kind, args))
+    if missing:
+        log.warning("data tests naming an absent table or column, reported as failed: %s",
+                    ", ".join(name for name, _ in missing))
+    by_model, values, children, parents = {}, [], [], []
+    for name, model, column, kind, args in planned:
+        df = tables[model]
         if kind in ("not_null", "accepted_range", "expression_is_true"):
-            flags.append((model, name, _row_condition(kind, column, args)))
+            by_model.setdefault(model, []).append((name, _row_condition(kind, column, args)))
         elif kind in ("unique", "accepted_values"):
             v = F.col(column)
             rows = df.where(v.isNotNull()) if kind == "unique" else \
@@ -207,35 +218,40 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
             parents.append(tables[to].select(F.lit(name).alias("test_name"),
                                              F.col(field).cast("string").alias("key")))
     parts = []
-    by_model = {}
-    for model, name, cond in flags:
-        by_model.setdefault(model, []).append((name, cond))
-    flag_rows = []
     for model, checks in by_model.items():
-        arr = F.array(*[F.struct(F.lit(n).alias("test_name"), c.cast("int").alias("bad"))
-                        for n, c in checks])
-        flag_rows.append(tables[model].select(F.explode(arr).alias("t")).select("t.*"))
-    if flag_rows:
-        parts.append(_union(flag_rows).groupBy("test_name").agg(
-            F.sum("bad").cast("bigint").alias("failures")))
+        df = tables[model]
+        # Only rows failing some test are serialised.
+        any_bad = F.lit(False)
+        for _, cond in checks:
+            any_bad = any_bad | cond
+        names = F.array(*[F.when(cond, F.lit(n)) for n, cond in checks])
+        parts.append(df.where(any_bad)
+                     .select(F.explode(names).alias("test_name"),
+                             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("detail"))
+                     .where(F.col("test_name").isNotNull()))
     if values:
         grouped = _union(values).groupBy("test_name", "value", "dup_only").agg(
-            F.count(F.lit(1)).alias("n"))
-        parts.append(grouped.where(~F.col("dup_only") | (F.col("n") > 1))
-                     .groupBy("test_name").agg(F.count(F.lit(1)).alias("failures")))
+            F.count(F.lit(1)).alias("n_records"))
+        parts.append(grouped.where(~F.col("dup_only") | (F.col("n_records") > 1))
+                     .select("test_name", F.to_json(F.struct("value", "n_records"))
+                             .alias("detail")))
     if children:
         orphans = _union(children).join(_union(parents).distinct(), ["test_name", "key"],
                                         "left_anti")
-        parts.append(orphans.groupBy("test_name").agg(F.count(F.lit(1)).alias("failures")))
+        parts.append(orphans.select("test_name", F.to_json(F.struct(F.col("key").alias(
+            "from_field"))).alias("detail")))
     for name, (model, rows) in (extra or {}).items():
         known.append((name, model))
-        parts.append(rows.agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(name).alias("test_name"), "failures"))
-        if failures_path:
-            rows.write.mode("overwrite").parquet(f"{failures_path}/{name}")
+        parts.append(rows.select(F.lit(name).alias("test_name"),
+                                 F.to_json(F.struct(*[F.col(c) for c in rows.columns]))
+                                 .alias("detail")))
+    failures = _union(parts) if parts else spark.createDataFrame(
+        [], "test_name string, detail string")
+    if failures_path:
+        failures.write.mode("overwrite").partitionBy("test_name").parquet(failures_path)
+        failures = spark.read.schema("detail string, test_name string").parquet(failures_path)
+    counts = failures.groupBy("test_name").agg(F.count(F.lit(1)).alias("failures"))
     listing = spark.createDataFrame(known, "test_name string, model string")
-    counts = _union(parts) if parts else spark.createDataFrame(
-        [], "test_name string, failures bigint")
     found = listing.join(counts, "test_name", "left").select(
         "test_name", "model", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     if missing:

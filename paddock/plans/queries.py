@@ -52,49 +52,73 @@ def stage_news(spark, root):
 
 
 # ------------------------------------------------------- dimensions, facts
+#
+# Dimensions and facts are rebuilt in full: each job overwrites its table
+# folder `<warehouse_path>/<table>` and returns the table as written.  Without
+# a warehouse path the table goes to a fresh folder under the session's
+# shared checkpoint folder.
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str,
+                  warehouse_path: str | None = None) -> DataFrame:
+    """Overwrite table folder `name` under `warehouse_path` with `df`; read it back."""
+    import os
+    from paddock.streaming.jobs import scratch_folder
+    path = os.path.join(warehouse_path or scratch_folder(spark, "warehouse"), name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
 
-def build_dim_trainers(spark, root, as_of=None):
-    return warehouse(spark, root, as_of).dim_trainers
+def build_dim_trainers(spark, root, as_of=None, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root, as_of).dim_trainers, "dim_trainers",
+                         warehouse_path)
 
 
-def build_dim_jockeys(spark, root, as_of=None):
-    return warehouse(spark, root, as_of).dim_jockeys
+def build_dim_jockeys(spark, root, as_of=None, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root, as_of).dim_jockeys, "dim_jockeys",
+                         warehouse_path)
 
 
-def build_dim_owners(spark, root, as_of=None):
-    return warehouse(spark, root, as_of).dim_owners
+def build_dim_owners(spark, root, as_of=None, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root, as_of).dim_owners, "dim_owners",
+                         warehouse_path)
 
 
-def build_dim_tracks(spark, root, as_of=None):
-    return warehouse(spark, root, as_of).dim_tracks
+def build_dim_tracks(spark, root, as_of=None, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root, as_of).dim_tracks, "dim_tracks",
+                         warehouse_path)
 
 
-def build_dim_horses(spark, root, as_of=None):
-    return warehouse(spark, root, as_of).dim_horses
+def build_dim_horses(spark, root, as_of=None, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root, as_of).dim_horses, "dim_horses",
+                         warehouse_path)
 
 
-def build_fct_races(spark, root):
-    return warehouse(spark, root).fct_races
+def build_fct_races(spark, root, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root).fct_races, "fct_races", warehouse_path)
 
 
-def build_fct_race_entries(spark, root):
-    return warehouse(spark, root).fct_race_entries
+def build_fct_race_entries(spark, root, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root).fct_race_entries, "fct_race_entries",
+                         warehouse_path)
 
 
-def build_fct_race_results(spark, root):
-    return warehouse(spark, root).fct_race_results
+def build_fct_race_results(spark, root, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root).fct_race_results, "fct_race_results",
+                         warehouse_path)
 
 
-def build_fct_race_payouts(spark, root):
-    return warehouse(spark, root).fct_race_payouts
+def build_fct_race_payouts(spark, root, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root).fct_race_payouts, "fct_race_payouts",
+                         warehouse_path)
 
 
-def build_fct_speed_figures(spark, root):
-    return warehouse(spark, root).fct_horse_speed_figures
+def build_fct_speed_figures(spark, root, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root).fct_horse_speed_figures,
+                         "fct_horse_speed_figures", warehouse_path)
 
 
-def build_fct_news(spark, root):
-    return warehouse(spark, root).fct_news
+def build_fct_news(spark, root, warehouse_path=None):
+    return publish_table(spark, warehouse(spark, root).fct_news, "fct_news", warehouse_path)
 
 
 # ------------------------------------------------------------------- text
@@ -409,6 +433,10 @@ def run_data_tests(spark, root, as_of=None, failures_path=None):
     extra = {"assert_race_entries_have_results": (
         "fct_race_entries", R.races_missing_results(w.fct_races, w.fct_race_entries,
                                                     w.fct_race_results, as_of))}
+    # Failing rows are stored; by default in a fresh folder of the checkpoint folder.
+    if failures_path is None:
+        from paddock.streaming.jobs import scratch_folder
+        failures_path = scratch_folder(spark, "test-failures")
     return run_suite(spark, tables, extra=extra, failures_path=failures_path)
 
 

@@ -118,7 +118,9 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     """Append new items to the envelope table at `envelope_path`.
 
     Rejected deliveries go to `quarantine_path` with a reason.  Running the
-    load again with the same items appends nothing.  Returns row counts.
+    load again with the same items appends nothing.  Returns the row counts
+    (`appended`, `rejected`) and the appended rows themselves (`rows`, read
+    from their copy in the checkpoint folder, not from the envelope).
     """
     spark = items.sparkSession
     existing = spark.read.parquet(envelope_path)
@@ -132,7 +134,7 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     # Materialise the new rows in the shared checkpoint folder before the
     # append, so the write never reads the table it is adding to.
     staged = assign_ids(fresh, existing).select(*existing.columns).checkpoint(eager=True)
-    counts = {"appended": staged.count(), "rejected": 0}
+    counts = {"appended": staged.count(), "rejected": 0, "rows": staged}
     if counts["appended"]:
         staged.write.mode("append").parquet(envelope_path)
     if quarantine_path:
