@@ -418,16 +418,20 @@ def check_unique_keys(spark, root):
 
 
 def run_data_tests(spark, root, as_of=None, failures_path=None):
-    from paddock.plans.data_tests import run_suite
+    from paddock.plans.data_tests import SUITE, run_suite
     w = warehouse(spark, root, as_of)
-    # Every table feeds several tests: checkpoint each, in dependency order, to
-    # the shared checkpoint folder, so it is computed once, later tables build
-    # on the stored copy, and the suite plans over short lineages.
+    # The tables the suite reads each feed several tests: checkpoint them, in
+    # dependency order, to the shared checkpoint folder, so each is computed
+    # once, later tables build on the stored copy, and the suite plans over
+    # short lineages.  Tables no test reads (the marts) are not built.
     from paddock.session import checkpoint_dir
     checkpoint_dir(spark)
-    for name in w.TABLES:
+    tested = {m for m, _, _, _ in SUITE} | {a[0] for _, _, k, a in SUITE if k == "relationships"}
+    tested |= {"fct_races", "fct_race_entries", "fct_race_results"}
+    names = [name for name in w.TABLES if name in tested]
+    for name in names:
         w.__dict__[name] = w.table(name).checkpoint(eager=True)
-    tables = {name: w.table(name) for name in w.TABLES}
+    tables = {name: w.table(name) for name in names}
     tables["raw_scraped_data"] = w.raw
     tables["crawl_runs"] = T.crawl_runs(spark, root)
     extra = {"assert_race_entries_have_results": (
