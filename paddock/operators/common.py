@@ -65,3 +65,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def union_all(dfs) -> DataFrame:
+    """Union by name, pairing inputs level by level.
+
+    A left-deep chain of n unions re-analyses its growing plan n times; the
+    balanced pairing analyses each branch only about log n times.
+    """
+    dfs = list(dfs)
+    while len(dfs) > 1:
+        dfs = [dfs[i].unionByName(dfs[i + 1]) if i + 1 < len(dfs) else dfs[i]
+               for i in range(0, len(dfs), 2)]
+    return dfs[0]

@@ -262,9 +262,5 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
 
 
 def _union(dfs):
-    """Union by name, pairing inputs level by level so each plan is analysed a few times."""
-    dfs = list(dfs)
-    while len(dfs) > 1:
-        dfs = [dfs[i].unionByName(dfs[i + 1]) if i + 1 < len(dfs) else dfs[i]
-               for i in range(0, len(dfs), 2)]
-    return dfs[0]
+    from paddock.operators.common import union_all
+    return union_all(dfs)

@@ -361,15 +361,14 @@ def check_relationships(spark, root):
     from paddock.operators import quality as Qc
     from paddock.plans.data_tests import RELATIONSHIPS
     w = warehouse(spark, root)
-    out = None
-    for model, col, to, field in RELATIONSHIPS:
-        part = (Qc.relationships(w.table(model), col, w.table(to), field)
-                .groupBy(F.col(col).alias("orphan_key"))
-                .agg(F.count(F.lit(1)).alias("occurrences"))
-                .select(F.lit(f"{model}.{col} -> {to}.{field}").alias("relationship"),
-                        "orphan_key", "occurrences"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    from paddock.operators.common import union_all
+    return union_all(
+        Qc.relationships(w.table(model), col, w.table(to), field)
+        .groupBy(F.col(col).alias("orphan_key"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .select(F.lit(f"{model}.{col} -> {to}.{field}").alias("relationship"),
+                "orphan_key", "occurrences")
+        for model, col, to, field in RELATIONSHIPS)
 
 
 def check_run_overlaps(spark, root):
@@ -408,13 +407,11 @@ def check_unique_keys(spark, root):
     w = warehouse(spark, root)
     tables = [(t, c, w.table(t)) for t, c in UNIQUE_KEYS]
     tables.append(("raw_scraped_data", "data_hash", w.raw))
-    out = None
-    for t, c, df in tables:
-        part = Qc.unique(df, c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                       F.col("value").cast("string").alias("value"),
-                                       "occurrences")
-        out = part if out is None else out.unionByName(part)
-    return out
+    from paddock.operators.common import union_all
+    return union_all(
+        Qc.unique(df, c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                F.col("value").cast("string").alias("value"), "occurrences")
+        for t, c, df in tables)
 
 
 def run_data_tests(spark, root, as_of=None, failures_path=None):
