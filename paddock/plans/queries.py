@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import reports as R
+from paddock.operators.staging import STAGE_RACE_ENTRIES_SQL as _ENTRIES
+from paddock.operators.staging import STAGE_RACE_RESULTS_SQL as _RESULTS
 from paddock.operators.text import ENTITY_OUTPUT, SENTIMENT_COLUMNS
 from paddock.plans.warehouse import Warehouse
 from paddock.sources import tables as T
@@ -641,3 +643,87 @@ def export_items_feed(spark, root, item_type: str = "race_entry", fmt: str = "js
     path = scratch_folder(spark, f"feed-{item_type}")
     export_items(T.envelope(spark, root), item_type, path, fmt)
     return read_feed(spark, item_type, path, fmt)
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB SQL over the stored tables (registered as views by name) stating
+# what some jobs return at their default parameters; the tests compare each
+# job with it.
+
+# Host, path and page parameter of every crawled URL, with event counts.
+URL_PARTS_SQL = r"""
+with u as (select url, count(*) as events from crawl_events where url is not null group by url),
+s as (select url, events,
+             case when regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.-]*://')
+                  then substr(url, position('://' in url) + 3) else url end as rest from u),
+h as (select *, split_part(split_part(rest, '/', 1), '?', 1) as host from s),
+p as (select *, substr(rest, length(host) + 1) as tail from h)
+select url, host,
+       split_part(case when starts_with(tail, '/') then substr(tail, 2) else tail end, '?', 1) as path,
+       nullif(substr(list_filter(string_split(substr(url, position('?' in url) + 1), '&'),
+                                 lambda x: starts_with(x, 'page='))[1], 6), '') as page,
+       events
+from p
+"""
+
+# Finished crawl runs that are inverted or overlap the next run of their spider.
+RUN_OVERLAPS_SQL = r"""
+with r as (select id, spider_name, started_at, finished_at,
+                  lead(started_at) over (partition by spider_name order by started_at, id) as next_start
+           from crawl_runs where finished_at is not null)
+select id, spider_name, 'inverted' as reason from r where finished_at < started_at
+union all
+select id, spider_name, 'overlap' from r where next_start is not null and finished_at > next_start
+"""
+
+# Item types whose newest stored row is over a day older than the default clock.
+STALE_ITEM_TYPES_SQL = r"""
+select item_type, max(created_at) as newest from raw_scraped_data group by item_type
+having max(created_at) < timestamp '2026-01-01 00:00:00' - interval 1 day
+"""
+
+# Spiders whose de-duplicated items carry a run id less than 99 % of the time.
+RUN_ID_SHARE_SQL = r"""
+with d as (select distinct on (item_id) * from crawl_items)
+select spider_name, count(crawl_run_id)::double / count(*) as proportion from d
+group by spider_name
+having count(crawl_run_id)::double / count(*) < 0.99 or count(crawl_run_id)::double / count(*) > 1
+"""
+
+# The ten most frequent jockeys of staged entries.
+TOP_JOCKEYS_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select jockey as value, count(*) as occurrences from stg where jockey is not null group by jockey order by occurrences desc, value asc limit 10
+""")
+
+# Staged entries per odds bucket (0 to 50 in 10 buckets, with under and overflow).
+ODDS_BUCKETS_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select case when odds_decimal < 0 then 0 when odds_decimal >= 50 then 11
+       else cast(floor(odds_decimal / 50 * 10) as int) + 1 end as bucket, count(*) as entries
+from stg where odds_decimal is not null group by 1
+""")
+
+# Race-entry natural keys staged more than once.
+REPEATED_ENTRY_KEYS_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select track_name, race_date, race_number, horse_name, count(*) as occurrences from stg group by all having count(*) > 1
+""")
+
+# Forbidden odds texts among staged entries.
+FORBIDDEN_ODDS_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select trim(odds) as value, count(*) as occurrences from stg where trim(odds) in ('SCR', '') group by 1
+""")
+
+# Races in which no staged entry has a speed figure.
+RACES_WITHOUT_FIGURES_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select track_name, race_date, race_number, count(*) as rows from stg group by all having count(speed_figure) = 0
+""")
+
+# Races whose staged results are not fewer than their staged entries.
+RESULTS_NOT_FEWER_SQL = (r"""with a as (select track_name, race_date, race_number, count(*) as n from (""" + _RESULTS + r""") group by all),
+b as (select track_name, race_date, race_number, count(*) as n from (""" + _ENTRIES + r""") group by all)
+select coalesce(a.track_name, b.track_name) as track_name, coalesce(a.race_date, b.race_date) as race_date,
+       coalesce(a.race_number, b.race_number) as race_number, coalesce(a.n, 0) as count_a, coalesce(b.n, 0) as count_b
+from a full join b on a.track_name is not distinct from b.track_name and a.race_date is not distinct from b.race_date
+  and a.race_number is not distinct from b.race_number
+where coalesce(a.n, 0) >= coalesce(b.n, 0)
+""")
