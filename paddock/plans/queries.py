@@ -419,17 +419,21 @@ def check_unique_keys(spark, root):
 def run_data_tests(spark, root, as_of=None, failures_path=None):
     from paddock.plans.data_tests import SUITE, run_suite
     w = warehouse(spark, root, as_of)
-    # The tables the suite reads each feed several tests: checkpoint them, in
-    # dependency order, to the shared checkpoint folder, so each is computed
-    # once, later tables build on the stored copy, and the suite plans over
-    # short lineages.  Tables no test reads (the marts) are not built.
-    from paddock.session import checkpoint_dir
-    checkpoint_dir(spark)
+    # The tables the suite reads each feed several tests: write them once, in
+    # dependency order, as Parquet under the shared checkpoint folder, so each
+    # is computed once (a reliable checkpoint would compute it twice), later
+    # tables build on the stored copy, the suite plans over short lineages and
+    # each test reads only its columns.  Tables no test reads are not built.
+    import os
+    from paddock.streaming.jobs import scratch_folder
+    folder = scratch_folder(spark, "test-tables")
     tested = {m for m, _, _, _ in SUITE} | {a[0] for _, _, k, a in SUITE if k == "relationships"}
     tested |= {"fct_races", "fct_race_entries", "fct_race_results"}
     names = [name for name in w.TABLES if name in tested]
     for name in names:
-        w.__dict__[name] = w.table(name).checkpoint(eager=True)
+        path = os.path.join(folder, name)
+        w.table(name).write.parquet(path)
+        w.__dict__[name] = spark.read.parquet(path)
     tables = {name: w.table(name) for name in names}
     tables["raw_scraped_data"] = w.raw
     tables["crawl_runs"] = T.crawl_runs(spark, root)
