@@ -630,14 +630,15 @@ def stream_crawl_rates(spark, root, lateness: str = "1 hour"):
 
 def stream_alerts(spark, root):
     """Run the alert-state stream over the metric samples; the transitions emitted."""
+    from paddock.operators.metrics import ntz_from_micros
     from paddock.streaming import jobs as J
     out = J.scratch_folder(spark, "stream-alerts")
     samples = J.read_items_stream(spark, f"{root.rstrip('/')}/metric_samples.parquet")
     _await(J.stream_alerts(samples, f"{out}/sink", f"{out}/checkpoint"))
     df = spark.read.parquet(f"{out}/sink")
     return df.select("rule", F.map_from_entries("skey").alias("labels"), "state",
-                     F.col("since").cast("timestamp_ntz").alias("since"),
-                     F.col("at").cast("timestamp_ntz").alias("at"))
+                     ntz_from_micros("since_us").alias("since"),
+                     ntz_from_micros("at_us").alias("at"))
 
 
 def export_items_feed(spark, root, item_type: str = "race_entry", fmt: str = "jsonl"):

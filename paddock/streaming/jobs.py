@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paddock.operators import staging as S
-from paddock.operators.metrics import series_key
+from paddock.operators.metrics import epoch_micros, ntz_from_micros, series_key
 from paddock.session import checkpoint_dir
 from paddock.sources.ingest import first_delivery, fingerprint_items, route_items
 
@@ -136,7 +136,7 @@ SLIDE = "60 seconds"
 
 
 def _event_time(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_ts", F.col("ts").cast("timestamp"))
+    return events.withColumn("event_ts", F.timestamp_micros(epoch_micros("ts")))
 
 
 def rate_counts(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -192,8 +192,8 @@ def combine_rates(counts: DataFrame, latency: DataFrame) -> DataFrame:
                       "requests", "errors", "responses")
     lt = latency.select("spider", F.col("w.start").alias("ws"), "mean_latency_seconds")
     out = c.join(lt, ["spider", "ws"], "left")
-    return out.select("spider", F.col("ws").cast("timestamp_ntz").alias("window_start"),
-                      F.col("we").cast("timestamp_ntz").alias("window_end"), "requests", "errors",
+    return out.select("spider", ntz_from_micros(F.unix_micros("ws")).alias("window_start"),
+                      ntz_from_micros(F.unix_micros("we")).alias("window_end"), "requests", "errors",
                       (F.col("errors") / 300.0).alias("error_rate"), "responses",
                       "mean_latency_seconds")
 
@@ -248,11 +248,15 @@ STREAM_RULES = [
 
 ALERT_STATE_SCHEMA = "pending_since long, last_ts long, fired boolean"
 ALERT_OUT_SCHEMA = ("rule string, skey array<struct<key:string,value:string>>, state string, "
-                    "since timestamp, at timestamp")
+                    "since_us long, at_us long")
 
 
 def rule_signals(samples: DataFrame, rules=STREAM_RULES) -> DataFrame:
-    """(rule, for_seconds, skey, event_ts, holds) per sample and matching rule."""
+    """(rule, for_seconds, skey, t_us, event_ts, holds) per sample and matching rule.
+
+    `t_us` is the sample time in epoch microseconds (UTC); `event_ts` is the
+    same instant as a timestamp, for the watermark.
+    """
     parts = []
     for name, metric, label, op, thr, hold in rules:
         s = samples.where(F.col("metric") == metric)
@@ -262,7 +266,8 @@ def rule_signals(samples: DataFrame, rules=STREAM_RULES) -> DataFrame:
         holds = {"==": v == thr, ">": v > thr, "between": (v > 0) & (v < thr)}[op]
         parts.append(s.select(F.lit(name).alias("rule"), F.lit(hold).alias("for_seconds"),
                               series_key().alias("skey"),
-                              F.col("ts").cast("timestamp").alias("event_ts"),
+                              epoch_micros("ts").alias("t_us"),
+                              F.timestamp_micros(epoch_micros("ts")).alias("event_ts"),
                               F.coalesce(holds, F.lit(False)).alias("holds")))
     out = parts[0]
     for p in parts[1:]:
@@ -278,14 +283,13 @@ def _alert_step(key, frames, state):
         state.remove()
         if pending is not None:
             yield pd.DataFrame([{"rule": rule, "skey": skey, "state": "expired",
-                                 "since": pd.Timestamp(pending, unit="us"),
-                                 "at": pd.Timestamp(pending, unit="us")}])
+                                 "since_us": pending, "at_us": pending}])
         return
     pending, last, fired = state.get if state.exists else (None, None, False)
     rows = []
-    df = pd.concat([f for f in frames if len(f)]).sort_values("event_ts")
-    for ts, holds, hold_for in zip(df["event_ts"], df["holds"], df["for_seconds"]):
-        t = int(pd.Timestamp(ts).value // 1000)
+    df = pd.concat([f for f in frames if len(f)]).sort_values("t_us")
+    for t, holds, hold_for in zip(df["t_us"], df["holds"], df["for_seconds"]):
+        t = int(t)
         if holds:
             if pending is None:
                 pending, fired = t, False
@@ -300,8 +304,7 @@ def _alert_step(key, frames, state):
     state.update((pending, last, fired))
     state.setTimeoutTimestamp(int(last // 1000) + 3_600_000)
     if rows:
-        yield pd.DataFrame([{"rule": rule, "skey": skey, "state": s,
-                             "since": pd.Timestamp(p, unit="us"), "at": pd.Timestamp(a, unit="us")}
+        yield pd.DataFrame([{"rule": rule, "skey": skey, "state": s, "since_us": p, "at_us": a}
                             for s, p, a in rows])
 
 
