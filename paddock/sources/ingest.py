@@ -10,6 +10,8 @@ and the anti join against stored history are Spark expressions and joins.
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -130,10 +132,12 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     fresh = (winners.join(existing.select("data_hash"), "data_hash", "left_anti")
              .select("spider_name", "source_url", "raw_data", "crawl_run_id", "data_hash",
                      "item_type", F.col("emitted_at").alias("created_at")))
-    checkpoint_dir(spark)
-    # Materialise the new rows in the shared checkpoint folder before the
-    # append, so the write never reads the table it is adding to.
-    staged = assign_ids(fresh, existing).select(*existing.columns).checkpoint(eager=True)
+    # Materialise the new rows once, as Parquet in the shared checkpoint
+    # folder, before the append: the ids are fixed there, and the append
+    # never reads the table it is adding to.
+    path = os.path.join(checkpoint_dir(spark), f"load-{uuid.uuid4().hex}")
+    assign_ids(fresh, existing).select(*existing.columns).write.parquet(path)
+    staged = spark.read.schema(existing.schema).parquet(path)
     counts = {"appended": staged.count(), "rejected": 0, "rows": staged}
     if counts["appended"]:
         staged.write.mode("append").parquet(envelope_path)
