@@ -110,7 +110,8 @@ SUITE = (
     + _uq("fct_news_entities", "news_key") + _nn("fct_news_entities", "news_key")
 )
 
-# The two's relationship tests extended with the references the facts carry.
+# Foreign keys the relationship check reports orphans for: the suite's declared
+# relationships plus the trainer and jockey keys of the entry facts.
 RELATIONSHIPS = [
     ("fct_race_entries", "race_key", "fct_races", "race_key"),
     ("fct_race_entries", "horse_key", "dim_horses", "horse_key"),
