@@ -110,8 +110,9 @@ SUITE = (
     + _uq("fct_news_entities", "news_key") + _nn("fct_news_entities", "news_key")
 )
 
-# Foreign keys the relationship check reports orphans for: the suite's declared
-# relationships plus the trainer and jockey keys of the entry facts.
+# Foreign keys the relationship check reports orphans for: the race, horse,
+# trainer and jockey keys of entries, the race and horse keys of results, the
+# track key of races and the race key of payouts.
 RELATIONSHIPS = [
     ("fct_race_entries", "race_key", "fct_races", "race_key"),
     ("fct_race_entries", "horse_key", "dim_horses", "horse_key"),
