@@ -732,3 +732,32 @@ from a full join b on a.track_name is not distinct from b.track_name and a.race_
   and a.race_number is not distinct from b.race_number
 where coalesce(a.n, 0) >= coalesce(b.n, 0)
 """)
+
+# Item types of delivered items and surfaces of staged cards outside their
+# allowed lists.
+UNACCEPTED_VALUES_SQL = r"""
+with items as (select json_extract_string(item_json, '$.type') as t from crawl_items
+               where json_valid(item_json)),
+cards as (
+  select trim(raw_data->>'track_name', ' ') as track_name,
+         coalesce(case when regexp_full_match(trim(raw_data->>'race_date', ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(raw_data->>'race_date', ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(raw_data->>'race_date', ' '), '%B %d, %Y')::date) as race_date,
+         case when regexp_full_match(trim(raw_data->>'race_number', ' '), '[0-9]+')
+              then try_cast(trim(raw_data->>'race_number', ' ') as integer) end as race_number,
+         case when upper(raw_data->>'race_distance') like '%DIRT%' then 'Dirt'
+              when upper(raw_data->>'race_distance') like '%TURF%' then 'Turf'
+              when upper(raw_data->>'race_distance') like '%SYNTHETIC%' then 'Synthetic'
+              when upper(raw_data->>'race_distance') like '%ALL WEATHER%' then 'All Weather'
+              else 'Unknown' end as surface_type
+  from raw_scraped_data where item_type = 'race_card')
+select 'item_type' as check_name, t as value, count(*) as occurrences from items
+where t is not null
+  and t not in ('race_entry', 'track_info', 'race_card', 'race_result', 'race_payout', 'news', 'hrn_speed_result')
+group by t
+union all
+select 'surface_type', surface_type, count(*) from cards
+where coalesce(track_name, '') <> '' and race_date is not null and race_number is not null
+  and surface_type not in ('Dirt', 'Turf', 'Synthetic', 'All Weather', 'Unknown')
+group by surface_type
+"""
