@@ -761,3 +761,42 @@ where coalesce(track_name, '') <> '' and race_date is not null and race_number i
   and surface_type not in ('Dirt', 'Turf', 'Synthetic', 'All Weather', 'Unknown')
 group by surface_type
 """
+
+# Race keys of staged speed rows (items with a horse name), staged like entries.
+_SPEED_KEYS = r"""select trim(raw_data->>'track_name', ' ') as track_name,
+         coalesce(case when regexp_full_match(trim(raw_data->>'race_date', ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(raw_data->>'race_date', ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(raw_data->>'race_date', ' '), '%B %d, %Y')::date) as race_date,
+         case when regexp_full_match(trim(raw_data->>'race_number', ' '), '[0-9]+')
+              then try_cast(trim(raw_data->>'race_number', ' ') as integer) end as race_number
+  from raw_scraped_data
+  where item_type = 'hrn_speed_result' and raw_data->>'horse_name' is not null
+"""
+
+# Staged entries with a NULL in a required column.
+MISSING_ENTRY_FIELDS_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select id, column_name from (
+  select id, 'id' as column_name, id is null as bad from stg
+  union all select id, 'track_name', track_name is null from stg
+  union all select id, 'race_date', race_date is null from stg
+  union all select id, 'horse_name', horse_name is null from stg)
+where bad
+""")
+
+# Races whose staged entry and speed-row counts differ.
+UNEQUAL_RACE_COUNTS_SQL = (r"""with a as (select track_name, race_date, race_number, count(*) as n from (""" + _ENTRIES + r""") group by all),
+b as (select track_name, race_date, race_number, count(*) as n from (""" + _SPEED_KEYS + r""") group by all)
+select coalesce(a.track_name, b.track_name) as track_name, coalesce(a.race_date, b.race_date) as race_date,
+       coalesce(a.race_number, b.race_number) as race_number, coalesce(a.n, 0) as count_a, coalesce(b.n, 0) as count_b
+from a full join b on a.track_name is not distinct from b.track_name and a.race_date is not distinct from b.race_date
+  and a.race_number is not distinct from b.race_number
+where coalesce(a.n, 0) <> coalesce(b.n, 0)
+""")
+
+# Track frequencies found among staged entries or speed rows but not both.
+TRACK_FREQUENCY_DIFF_SQL = (r"""with a as (select track_name, count(*) as occurrences from (""" + _ENTRIES + r""") group by track_name),
+b as (select track_name, count(*) as occurrences from (""" + _SPEED_KEYS + r""") group by track_name)
+select 'a' as side, * from (select * from a except select * from b)
+union all
+select 'b', * from (select * from b except select * from a)
+""")
