@@ -800,3 +800,17 @@ select 'a' as side, * from (select * from a except select * from b)
 union all
 select 'b', * from (select * from b except select * from a)
 """)
+
+# Staged payout rows with a blank track name and speed rows with a blank horse
+# name (blank after trimming spaces).
+BLANK_NAMES_SQL = r"""
+select 'stg_race_payouts' as table_name, id, 'track_name' as column_name from raw_scraped_data
+where item_type = 'race_payout' and trim(raw_data->>'track_name', ' ') = ''
+  and coalesce(case when regexp_full_match(trim(raw_data->>'race_date', ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(raw_data->>'race_date', ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(raw_data->>'race_date', ' '), '%B %d, %Y')::date) is not null and case when regexp_full_match(trim(raw_data->>'race_number', ' '), '[0-9]+')
+              then try_cast(trim(raw_data->>'race_number', ' ') as integer) end is not null
+union all
+select 'stg_hrn_speed_results', id, 'horse_name' from raw_scraped_data
+where item_type = 'hrn_speed_result' and trim(raw_data->>'horse_name', ' ') = ''
+"""
