@@ -814,3 +814,26 @@ union all
 select 'stg_hrn_speed_results', id, 'horse_name' from raw_scraped_data
 where item_type = 'hrn_speed_result' and trim(raw_data->>'horse_name', ' ') = ''
 """
+
+# Race keys of staged race cards (track, date and number all present).
+_STAGED_CARD_KEYS = r"""select * from (select trim(raw_data->>'track_name', ' ') as track_name,
+         coalesce(case when regexp_full_match(trim(raw_data->>'race_date', ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(raw_data->>'race_date', ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(raw_data->>'race_date', ' '), '%B %d, %Y')::date) as race_date,
+         case when regexp_full_match(trim(raw_data->>'race_number', ' '), '[0-9]+')
+              then try_cast(trim(raw_data->>'race_number', ' ') as integer) end as race_number
+  from raw_scraped_data where item_type = 'race_card') where coalesce(track_name, '') <> '' and race_date is not null and race_number is not null
+"""
+
+# Races whose number is not the previous race number plus one within a track-day.
+RACE_NUMBER_GAPS_SQL = (r"""with r as (select distinct track_name, race_date, race_number from (""" + _STAGED_CARD_KEYS + r""")),
+s as (select *, lag(race_number) over (partition by track_name, race_date order by race_number) as previous_number from r)
+select track_name, race_date, race_number, previous_number from s
+where previous_number is not null and race_number <> previous_number + 1
+""")
+
+# Every day from the first to the last staged race date with its staged cards.
+CARDS_PER_DAY_SQL = (r"""with c as (""" + _STAGED_CARD_KEYS + r"""),
+d as (select cast(unnest(generate_series(min(race_date), max(race_date), interval 1 day)) as date) as day from c)
+select day, (select count(*) from c where c.race_date = d.day) as cards from d
+""")
