@@ -837,3 +837,23 @@ CARDS_PER_DAY_SQL = (r"""with c as (""" + _STAGED_CARD_KEYS + r"""),
 d as (select cast(unnest(generate_series(min(race_date), max(race_date), interval 1 day)) as date) as day from c)
 select day, (select count(*) from c where c.race_date = d.day) as cards from d
 """)
+
+# Tracks whose staged cards carry a single surface.
+SINGLE_SURFACE_TRACKS_SQL = r"""
+with c as (
+  select trim(raw_data->>'track_name', ' ') as track_name,
+         coalesce(case when regexp_full_match(trim(raw_data->>'race_date', ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       then try_strptime(trim(raw_data->>'race_date', ' '), '%Y-%m-%d')::date end,
+                  try_strptime(trim(raw_data->>'race_date', ' '), '%B %d, %Y')::date) as race_date,
+         case when regexp_full_match(trim(raw_data->>'race_number', ' '), '[0-9]+')
+              then try_cast(trim(raw_data->>'race_number', ' ') as integer) end as race_number,
+         case when upper(raw_data->>'race_distance') like '%DIRT%' then 'Dirt'
+              when upper(raw_data->>'race_distance') like '%TURF%' then 'Turf'
+              when upper(raw_data->>'race_distance') like '%SYNTHETIC%' then 'Synthetic'
+              when upper(raw_data->>'race_distance') like '%ALL WEATHER%' then 'All Weather'
+              else 'Unknown' end as surface_type
+  from raw_scraped_data where item_type = 'race_card'),
+s as (select * from c where coalesce(track_name, '') <> '' and race_date is not null and race_number is not null)
+select track_name, min(surface_type) as surface_type from s
+group by track_name having count(distinct surface_type) = 1
+"""
