@@ -857,3 +857,10 @@ s as (select * from c where coalesce(track_name, '') <> '' and race_date is not
 select track_name, min(surface_type) as surface_type from s
 group by track_name having count(distinct surface_type) = 1
 """
+
+# Staged entries' text columns with empty strings turned into NULL.
+BLANKS_AS_NULL_SQL = (r"""with stg as (""" + _ENTRIES + r""")
+select id, nullif(horse_name, '') as horse_name, nullif(sire, '') as sire,
+       nullif(trainer, '') as trainer, nullif(jockey, '') as jockey, nullif(odds, '') as odds
+from stg
+""")
