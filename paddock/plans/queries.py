@@ -864,3 +864,34 @@ select id, nullif(horse_name, '') as horse_name, nullif(sire, '') as sire,
        nullif(trainer, '') as trainer, nullif(jockey, '') as jockey, nullif(odds, '') as odds
 from stg
 """)
+
+# Entry rows, mean purse and mean post position per surface, over the latest
+# card of each race joined with the latest entry of each runner.
+SURFACE_SUMMARY_SQL = (r"""with e as (""" + _ENTRIES + r"""),
+ef as (select * from e qualify row_number() over (
+         partition by track_name, race_date, race_number, horse_name
+         order by scraped_dt desc, data_hash desc) = 1),
+c as (select trim(raw_data->>'track_name', ' ') as track_name,
+             coalesce(case when regexp_full_match(trim(raw_data->>'race_date', ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           then try_strptime(trim(raw_data->>'race_date', ' '), '%Y-%m-%d')::date end,
+                      try_strptime(trim(raw_data->>'race_date', ' '), '%B %d, %Y')::date) as race_date,
+             case when regexp_full_match(trim(raw_data->>'race_number', ' '), '[0-9]+')
+                  then try_cast(trim(raw_data->>'race_number', ' ') as integer) end as race_number,
+             case when upper(raw_data->>'race_distance') like '%DIRT%' then 'Dirt'
+                  when upper(raw_data->>'race_distance') like '%TURF%' then 'Turf'
+                  when upper(raw_data->>'race_distance') like '%SYNTHETIC%' then 'Synthetic'
+                  when upper(raw_data->>'race_distance') like '%ALL WEATHER%' then 'All Weather'
+                  else 'Unknown' end as surface_type,
+             case when regexp_matches(raw_data->>'race_purse', '\$[0-9,]')
+                  then try_cast(regexp_replace(raw_data->>'race_purse', '[^0-9]', '', 'g') as double) end as purse,
+             created_at, data_hash
+      from raw_scraped_data where item_type = 'race_card'),
+cs as (select * from c where coalesce(track_name, '') <> '' and race_date is not null and race_number is not null
+       qualify row_number() over (partition by track_name, race_date, race_number
+                                  order by created_at desc, data_hash desc) = 1)
+select cs.surface_type, count(*) as total_races, avg(cs.purse) as avg_purse,
+       avg(ef.post_position::double) as avg_field_size
+from cs join ef on cs.track_name = ef.track_name and cs.race_date = ef.race_date
+               and cs.race_number = ef.race_number
+group by cs.surface_type
+""")
