@@ -895,3 +895,16 @@ from cs join ef on cs.track_name = ef.track_name and cs.race_date = ef.race_date
                and cs.race_number = ef.race_number
 group by cs.surface_type
 """)
+
+# Races dated before the day before the default clock (2026-01-01) that have
+# entries but no results, with their entry count.
+RACES_MISSING_RESULTS_SQL = (r"""with e as (""" + _ENTRIES + r"""), r as (""" + _RESULTS + r"""),
+c as (select distinct track_name, race_date, race_number from (""" + _STAGED_CARD_KEYS + r"""))
+select md5(concat_ws('-', c.track_name, strftime(c.race_date, '%Y-%m-%d'), c.race_number::varchar)) as race_key,
+       c.track_name, c.race_date, c.race_number, count(distinct e.horse_name) as entry_count
+from c join e on e.track_name = c.track_name and e.race_date = c.race_date and e.race_number = c.race_number
+where c.race_date < date '2026-01-01' - interval 1 day
+  and not exists (select 1 from r where r.track_name = c.track_name and r.race_date = c.race_date
+                                    and r.race_number = c.race_number)
+group by c.track_name, c.race_date, c.race_number
+""")
