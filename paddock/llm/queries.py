@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.batches import in_fold
 from paddock.llm.exact_dedup import exact_duplicates
+from paddock.llm.language import identify_languages, learn_languages
 from paddock.llm.licence_scan import scan_licences
 from paddock.llm.mixing import mix_sources
+from paddock.llm.near_dedup import near_duplicates
 from paddock.llm.personal_data import RULES, all_spans, count_kind, find_personal_data
 from paddock.llm.secret_scan import BASE_RULES, find_secrets
 from paddock.llm.text import span_list
+from paddock.llm.toxicity import score_severity, train_severity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +55,23 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     return spans.select("doc_id", *[count_kind(F.col("secrets"), k).alias(f"n_{k}") for k in kinds],
                         F.sha2(span_list(base), 256).alias("base_sha256"),
                         span_list(F.col("secrets")).alias("spans"))
+
+
+def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of toxic language in each document."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = train_severity(docs, _table(spark, root, "labels"))
+    return score_severity(docs, model).drop("text")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of each document, learned without a fifth of them."""
+    docs = _table(spark, root, "documents")
+    model = learn_languages(docs.where(~in_fold(5, 0)))
+    docs = docs.select("doc_id", in_fold(5, 0).alias("held_out"), "text")
+    return identify_languages(docs, model).drop("text")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 85 per cent or more."""
+    return near_duplicates(_table(spark, root, "documents"), percent=85)
