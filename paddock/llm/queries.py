@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from paddock.llm.batches import in_fold
 from paddock.llm.exact_dedup import exact_duplicates
 from paddock.llm.language import identify_languages, learn_languages
+from paddock.llm.language_model import count_words, read_vocabulary, score_texts, train
 from paddock.llm.licence_scan import scan_licences
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_dedup import near_duplicates
 from paddock.llm.personal_data import RULES, all_spans, count_kind, find_personal_data
 from paddock.llm.secret_scan import BASE_RULES, find_secrets
+from paddock.llm.storage import written
 from paddock.llm.text import span_list
 from paddock.llm.toxicity import score_severity, train_severity
 
@@ -75,3 +77,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85 per cent or more."""
     return near_duplicates(_table(spark, root, "documents"), percent=85)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a model that a fifth of them did not train."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", in_fold(5, 1).alias("held_out"))
+    learned = docs.where("not held_out")
+    counts = written(count_words(learned), "word-counts")
+    vocabulary = read_vocabulary(counts)
+    scores = score_texts(docs, counts, vocabulary, train(learned, vocabulary))
+    return scores.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))

@@ -68,6 +68,11 @@ class Words:
         own *= _power_table(_BASE_INVERSE, len(sums))[self.starts]
         return mix(own + (self.ends - self.starts).astype(np.uint64))
 
+    def endings(self, groups: int) -> np.ndarray:
+        """A group for each word, given by its last two bytes."""
+        last, before = self.data[self.ends - 1], self.data[np.maximum(self.ends - 2, self.starts)]
+        return ((_BYTE_CODES[last] * np.uint64(3) + _BYTE_CODES[before]) % np.uint64(groups)).astype(np.int64)
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column, end to end, and the offsets of its rows (null: empty)."""
