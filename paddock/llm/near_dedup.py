@@ -162,3 +162,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     return rows.drop("bands").join(grouped, "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of `docs` without all but the first document of each group of similar texts.
+
+    Rows that share a doc_id stay or go together; they stay if one of them does.
+    """
+    stays = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
+    return docs.join(stays, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import in_fold
+from paddock.llm.decontamination import find_leaks
 from paddock.llm.exact_dedup import exact_duplicates
 from paddock.llm.language import identify_languages, learn_languages
 from paddock.llm.language_model import count_words, read_vocabulary, score_texts, train
@@ -87,3 +88,10 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = read_vocabulary(counts)
     scores = score_texts(docs, counts, vocabulary, train(learned, vocabulary))
     return scores.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item: one row for each document and item."""
+    found = find_leaks(_table(spark, root, "documents").select("doc_id", "text"),
+                       _table(spark, root, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
