@@ -26,6 +26,10 @@ BINS = BANDS * BAND_ROWS
 # A task compares two blocks of a cluster, each with about so many texts and shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 400, 2_000_000
 
+# Texts outside all clusters are told by a bit map of this many 64-bit words, at most
+# a few megabytes at any corpus size, before any text is shuffled.
+BIT_MAP_WORDS = 1 << 18
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -109,6 +113,18 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return groups
 
 
+def _may_be_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `ids` (first_id), and perhaps some others."""
+    def place(name):
+        return (F.pmod(F.xxhash64(name), F.lit(BIT_MAP_WORDS)).alias("word"),
+                F.call_function("shiftleft", F.lit(1).cast("long"),
+                                F.pmod(F.xxhash64(F.lit(1), name), F.lit(64)).cast("int")).alias("bit"))
+
+    bits = ids.select(*place("first_id")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return (docs.select("*", *place("doc_id")).join(F.broadcast(bits), "word")
+            .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group the rows of `docs` (doc_id, text) by similar text.
 
@@ -153,7 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         roots = ids[linked_groups([wanted[i] for i in ids.tolist()], percent)] if len(ids) > 1 else ids
         return pa.table({"node": ids[roots != ids], "root": roots[roots != ids]})
 
-    links = (placed.join(docs, F.col("first_id") == F.col("doc_id")).drop("doc_id")
+    links = (placed.join(_may_be_in(docs, members), F.col("first_id") == F.col("doc_id")).drop("doc_id")
              .groupBy("root", "low", "high").applyInArrow(compare, "node long, root long"))
     groups = connected(links).withColumnRenamed("root", "component_id")
     grouped = sets.select("set_id", "first_id").join(groups, F.col("first_id") == F.col("node"), "left").select(
