@@ -93,7 +93,8 @@ def _item_hashes(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, least: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, least: int = 5,
+               keep_text: bool = True) -> DataFrame:
     """`docs` with `leaks`: the items of `benchmark` (item_id, text) that each text contains.
 
     leaks is an array of (item_id, coverage, tiles) for items of which tiles of at
@@ -110,8 +111,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, lea
                  .where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
                  .select(F.col("item_id").cast("long"), "text").toArrow())
         ids, items = table["item_id"].to_pylist(), _item_hashes(table["text"])
-        found = with_text_columns(found, {name: kind}, _search(name, ids, items, coverage, least))
-    return found.select(*[c for c in docs.columns if c != "leaks"], F.concat(*names).alias("leaks"))
+        found = with_text_columns(found, {name: kind}, _search(name, ids, items, coverage, least),
+                                  keep_text or name != names[-1])
+    return found.select(*[c for c in found.columns if c not in ("leaks", *names)], F.concat(*names).alias("leaks"))
 
 
 def _search(name: str, ids: list[int], items: list[np.ndarray], coverage: float, least: int):

@@ -108,7 +108,7 @@ def language_mixture(found: np.ndarray, likelihoods: np.ndarray, penalty: float
     return result
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> DataFrame:
     """`docs` with `lang_pred`, `score` and `lang_shares`, inferred from `text` alone.
 
     lang_pred is the language with the largest share of the whole text, score that
@@ -138,4 +138,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 values[key].append(value)
         return values
 
-    return with_text_columns(docs, kinds, compute)
+    return with_text_columns(docs, kinds, compute, keep_text)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.batches import with_text_columns
 from paddock.llm.graph import connected, smallest_roots
 from paddock.llm.storage import written
 from paddock.llm.words import mix, shingles, words
@@ -75,14 +76,13 @@ def set_digest(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def _profile(batches):
-    for batch in batches:
-        sets = text_shingles(batch.column("text"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([set_digest(s) for s in sets], pa.binary()),
-             pa.array([band_keys(signature(s)) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_id", "bands"])
+_PROFILE = {"n_shingles": pa.int64(), "set_id": pa.binary(), "bands": pa.list_(pa.int64())}
+
+
+def _profile(texts: pa.Array) -> dict[str, list]:
+    sets = text_shingles(texts)
+    return {"n_shingles": [len(s) for s in sets], "set_id": [set_digest(s) for s in sets],
+            "bands": [band_keys(signature(s)) if len(s) else [] for s in sets]}
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -138,8 +138,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     columns of `docs` are ignored.
     """
     docs = docs.select("doc_id", "text")
-    rows = written(docs.mapInArrow(
-        _profile, "doc_id long, n_shingles long, set_id binary, bands array<long>"), "signatures")
+    rows = written(with_text_columns(docs, _PROFILE, _profile, keep_text=False), "signatures")
     sets = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
         "shingle-sets")

@@ -64,7 +64,7 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of toxic language in each document."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     model = train_severity(docs, _table(spark, root, "labels"))
-    return score_severity(docs, model).drop("text")
+    return score_severity(docs, model, keep_text=False)
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = learn_languages(docs.where(~in_fold(5, 0)))
     docs = docs.select("doc_id", in_fold(5, 0).alias("held_out"), "text")
-    return identify_languages(docs, model).drop("text")
+    return identify_languages(docs, model, keep_text=False)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -93,5 +93,5 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item: one row for each document and item."""
     found = find_leaks(_table(spark, root, "documents").select("doc_id", "text"),
-                       _table(spark, root, "benchmark"))
+                       _table(spark, root, "benchmark"), keep_text=False)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -137,7 +137,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     return model
 
 
-def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel, keep_text: bool = True) -> DataFrame:
     """`docs` with `severity` (the expected grade), `toxic_chance` and `toxic`.
 
     Whole texts count.  Null and empty texts, and those without known words, get
@@ -150,4 +150,4 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
                 "toxic": above[:, 0] >= model.cut}
 
     return with_text_columns(docs, {"severity": pa.float64(), "toxic_chance": pa.float64(),
-                                    "toxic": pa.bool_()}, compute)
+                                    "toxic": pa.bool_()}, compute, keep_text)

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Rows are taken together until they hold about this many bytes, which bounds
 # the memory of a task whatever the batch size (one longer text goes alone).
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -96,10 +96,10 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def words(texts: pa.Array) -> Iterator[Words]:
+def words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
     """The words of all rows, some rows at a time."""
     data, offsets = text_bytes(texts)
-    for first, last in chunks(offsets):
+    for first, last in chunks(offsets, chunk_bytes):
         own, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         inside = ~_SPACES[own]
         # A word also begins where its row begins, whatever the last row ended with.
