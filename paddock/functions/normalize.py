@@ -97,7 +97,7 @@ def odds_decimal(c) -> Column:
     num = F.split_part(c, F.lit("/"), F.lit(1)).try_cast("decimal(18,0)")
     den = F.split_part(c, F.lit("/"), F.lit(2)).try_cast("decimal(18,0)")
     return (
-        F.when(c.rlike(r"^[0-9]+/[0-9]+\z"), F.try_divide(num, den).cast("decimal(18,6)"))
+        F.when(c.rlike(r"^[0-9]+/[0-9]+\z"), F.try_divide(num, den).try_cast("decimal(18,6)"))
         .when(c.rlike(r"^[0-9]+\.[0-9]+\z"), c.try_cast("decimal(18,6)"))
     )
 
@@ -149,9 +149,9 @@ def distance_furlongs(c) -> Column:
         return F.when(n != "", n.try_cast("decimal(18,0)"))
 
     return (
-        F.when(u.rlike("[0-9]+Y"), (lead("Y") / F.lit(220)).cast("decimal(18,6)"))
-        .when(u.rlike("[0-9]+F"), lead("F").cast("decimal(18,6)"))
-        .when(u.rlike("[0-9]+M"), (lead("M") * F.lit(8)).cast("decimal(18,6)"))
+        F.when(u.rlike("[0-9]+Y"), (lead("Y") / F.lit(220)).try_cast("decimal(18,6)"))
+        .when(u.rlike("[0-9]+F"), lead("F").try_cast("decimal(18,6)"))
+        .when(u.rlike("[0-9]+M"), (lead("M") * F.lit(8)).try_cast("decimal(18,6)"))
     )
 
 

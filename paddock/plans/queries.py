@@ -567,6 +567,14 @@ def expand_pagination(spark, root):
     return X.expand_pagination(T.stored_pages(spark, root))
 
 
+def track_distances(spark, root):
+    """Distances between the tracks that horses travelled between."""
+    from paddock.operators import reports as R
+    from paddock.operators.staging import stage_race_entries
+    return R.track_distances(stage_race_entries(T.envelope(spark, root)),
+                             T.read_table(spark, root, "track_coordinates"))
+
+
 def date_frontier(spark, root, start=None, end=None, as_of=None):
     from paddock.operators import extract as X
     return X.date_frontier(X.extract_links(T.stored_pages(spark, root)), start, end, as_of)

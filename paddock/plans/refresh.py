@@ -61,14 +61,17 @@ def _same_schema(a: DataFrame, b: DataFrame) -> bool:
 
 
 def incremental_refresh(raw: DataFrame, item_type: str, target: DataFrame | None,
-                        lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+                        lookback: dt.timedelta = dt.timedelta(0),
+                        by_load: bool = False) -> DataFrame:
     """The staging table of `item_type` brought up to date from the envelope.
 
     Only envelope rows created after the target's high-water mark (its latest
     `scraped_dt`, minus `lookback`) are staged; they replace target rows with
     the same `data_hash`.  An empty or absent target loads everything.  The
     high-water mark is one scalar and becomes a literal filter, so the scan
-    skips files and row groups below it.
+    skips files and row groups below it.  With `by_load`, rows whose `id` is above
+    the target's largest are staged too: every load numbers its rows above all
+    stored ones, so items created early but loaded late are not missed.
     """
     stage = S.STAGERS[item_type]
     mark = None
@@ -76,7 +79,10 @@ def incremental_refresh(raw: DataFrame, item_type: str, target: DataFrame | None
         mark = target.agg(F.max("scraped_dt")).first()[0]
     rows = raw
     if mark is not None:
-        rows = raw.where(F.col("created_at") > F.lit(mark - lookback))
+        new = F.col("created_at") > F.lit(mark - lookback)
+        if by_load:
+            new = new | (F.col("id") > F.lit(target.agg(F.max("id")).first()[0]))
+        rows = raw.where(new)
     delta = stage(rows)
     if target is None:
         return delta
@@ -87,17 +93,18 @@ def incremental_refresh(raw: DataFrame, item_type: str, target: DataFrame | None
 
 
 def refresh_table(spark: SparkSession, raw: DataFrame, item_type: str, table_path: str,
-                  lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+                  lookback: dt.timedelta = dt.timedelta(0), by_load: bool = False) -> DataFrame:
     """Refresh one stored staging table; returns the new version as written."""
     target = read_latest(spark, table_path)
-    out = write_version(incremental_refresh(raw, item_type, target, lookback), table_path)
+    out = write_version(incremental_refresh(raw, item_type, target, lookback, by_load), table_path)
     return spark.read.parquet(out)
 
 
 def refresh_staging(spark: SparkSession, raw: DataFrame, warehouse_path: str,
                     lookback: dt.timedelta = dt.timedelta(0)) -> dict:
+    """Bring all staging tables up to date with everything that loads have appended."""
     return {table: refresh_table(spark, raw, item_type, os.path.join(warehouse_path, table),
-                                 lookback)
+                                 lookback, by_load=True)
             for table, item_type in S.STAGING_TABLES.items()}
 
 
@@ -197,7 +204,8 @@ def export_items(raw: DataFrame, item_type: str, path: str, fmt: str = "jsonl")
         df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
     elif fmt == "csv":
         cols = sorted(fields + ["data_hash", "created_at"])
-        df.select(*cols).write.mode("overwrite").option("header", True) \
+        df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"') \
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
             .option("encoding", "UTF-8").option("nullValue", "").csv(path)
     else:
         raise ValueError(f"unknown feed format {fmt}")
@@ -206,12 +214,12 @@ def export_items(raw: DataFrame, item_type: str, path: str, fmt: str = "jsonl")
 def read_feed(spark: SparkSession, item_type: str, path: str, fmt: str = "jsonl") -> DataFrame:
     """Read a feed written by `export_items` back as (data_hash, created_at, payload)."""
     fields = sorted(set(S.ITEM_FIELDS[item_type]) | {"type", "url"})
-    schema = S.payload_schema(fields + ["data_hash", "created_at"])
+    schema = S.payload_schema(sorted(fields + ["data_hash", "created_at"]))
     if fmt == "jsonl":
         df = spark.read.schema(schema).json(path)
     else:
         df = spark.read.schema(schema).option("header", True).option("multiLine", True) \
-            .csv(path)
+            .option("escape", '"').csv(path)
     return df.select("data_hash",
                      F.to_timestamp("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
                      .cast("timestamp_ntz").alias("created_at"),

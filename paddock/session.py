@@ -42,11 +42,13 @@ def build_session(master: str | None = None, app_name: str = "paddock",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir`.  Only when the setting is absent (a
-    local run or a test) a private temporary folder is created and recorded
-    in the session so later calls agree.
+    Read from `spark.checkpoint.dir`.  When the setting is absent, a session on
+    this machine alone gets a private temporary folder, recorded so later calls
+    agree; on a cluster that is an error, since executors could not share it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="paddock-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)

@@ -116,11 +116,18 @@ def assign_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
             .withColumn("updated_at", F.col("created_at")))
 
 
+def _has_table(spark, path: str) -> bool:
+    """Whether a table has been written at `path`, on any Hadoop file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder)
+
+
 def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None = None) -> dict:
     """Append new items to the envelope table at `envelope_path`.
 
     Rejected deliveries go to `quarantine_path` with a reason.  Running the
-    load again with the same items appends nothing.  Returns the row counts
+    load again with the same items appends nothing to either table.  Returns the row counts
     (`appended`, `rejected`) and the appended rows themselves (`rows`, read
     from their copy in the checkpoint folder, not from the envelope).
     """
@@ -144,7 +151,15 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     if quarantine_path:
         q = rejected.select("item_id", "crawl_run_id", "spider_name", "emitted_at",
                             "item_json", "reason")
+        if _has_table(spark, quarantine_path):
+            known = spark.read.parquet(quarantine_path).select("item_id").distinct()
+            q = q.join(known, "item_id", "left_anti")
+        # Written aside first, because the append must not read its own table.
+        path = os.path.join(checkpoint_dir(spark), f"rejected-{uuid.uuid4().hex}")
+        q.write.parquet(path)
+        q = spark.read.schema(q.schema).parquet(path)
         counts["rejected"] = q.count()
-        q.write.mode("append").parquet(quarantine_path)
+        if counts["rejected"]:
+            q.write.mode("append").parquet(quarantine_path)
     fp.unpersist()
     return counts

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paddock.operators import staging as S
-from paddock.operators.metrics import epoch_micros, ntz_from_micros, series_key
+from paddock.operators.metrics import epoch_micros, ntz_from_micros, request_latency, series_key
 from paddock.session import checkpoint_dir
 from paddock.sources.ingest import first_delivery, fingerprint_items, route_items
 
@@ -154,31 +154,10 @@ def rate_counts(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
                  F.count_if(kind == "response").alias("responses")))
 
 
-def latency_pairs(events: DataFrame, lateness: str = "1 hour",
-                  max_latency: str = "1 hour") -> DataFrame:
-    """Request-response pairs (spider, response time, latency), joined on run and request id.
-
-    On a stream both sides carry a watermark and the join is bounded by
-    `max_latency`, so join state is dropped once no answer can still arrive.
-    """
-    ev = _event_time(events)
-    if events.isStreaming:
-        ev = ev.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(
-            [c for c in events.columns])
-    else:
-        ev = ev.dropDuplicates([c for c in events.columns])
-    req = ev.where(F.col("kind") == "request").select(
-        F.col("run_id").alias("q_run"), F.col("request_id").alias("q_id"), "spider",
-        F.col("event_ts").alias("q_ts"))
-    resp = ev.where(F.col("kind") == "response").select(
-        F.col("run_id").alias("r_run"), F.col("request_id").alias("r_id"),
-        F.col("event_ts").alias("r_ts"))
-    cond = ((F.col("q_run") == F.col("r_run")) & (F.col("q_id") == F.col("r_id"))
-            & (F.col("r_ts") >= F.col("q_ts"))
-            & (F.col("r_ts") <= F.col("q_ts") + F.expr(f"interval {max_latency}")))
-    return req.join(resp, cond).select(
-        "spider", "r_ts",
-        ((F.unix_micros("r_ts") - F.unix_micros("q_ts")) / 1e6).alias("latency"))
+def latency_pairs(events: DataFrame) -> DataFrame:
+    """Spider, response time and latency of every answered request, however late."""
+    return request_latency(events).select(
+        "spider", F.timestamp_micros(epoch_micros("resp_ts")).alias("r_ts"), "latency")
 
 
 def rate_latency(pairs: DataFrame) -> DataFrame:
@@ -198,22 +177,26 @@ def combine_rates(counts: DataFrame, latency: DataFrame) -> DataFrame:
                       "mean_latency_seconds")
 
 
-def crawl_rates(events: DataFrame, max_latency: str = "1 hour") -> DataFrame:
+def crawl_rates(events: DataFrame) -> DataFrame:
     """Batch form: the result the stream converges to."""
-    return combine_rates(rate_counts(events), rate_latency(latency_pairs(events,
-                                                                         max_latency=max_latency)))
+    return combine_rates(rate_counts(events), rate_latency(latency_pairs(events)))
 
 
 def stream_rates(events: DataFrame, out_root: str, checkpoint_root: str,
                  lateness: str = "1 hour", trigger_available_now: bool = True):
-    """Start the counting stream (update mode) and the pairing stream (append)."""
+    """Start the counting stream (update mode) and the stream that stores exchanges (append).
+
+    Requests and responses are stored as they come and paired when the rates are
+    read, so a request may be answered after any time.
+    """
     counts = rate_counts(events, lateness)
     cw = (counts.writeStream.outputMode("update")
           .foreachBatch(lambda b, i: _write_batch(b, os.path.join(out_root, "counts"), i))
           .option("checkpointLocation", os.path.join(checkpoint_root, "counts")))
-    pw = (latency_pairs(events, lateness).writeStream.format("parquet").outputMode("append")
-          .option("path", os.path.join(out_root, "pairs"))
-          .option("checkpointLocation", os.path.join(checkpoint_root, "pairs")))
+    exchanges = events.where(F.col("kind").isin("request", "response"))
+    pw = (exchanges.writeStream.format("parquet").outputMode("append")
+          .option("path", os.path.join(out_root, "exchanges"))
+          .option("checkpointLocation", os.path.join(checkpoint_root, "exchanges")))
     if trigger_available_now:
         cw, pw = cw.trigger(availableNow=True), pw.trigger(availableNow=True)
     return [cw.start(), pw.start()]
@@ -224,10 +207,8 @@ def streamed_rates(spark: SparkSession, out_root: str) -> DataFrame:
     counts = spark.read.parquet(os.path.join(out_root, "counts"))
     w = Window.partitionBy("spider", "w").orderBy(F.col("batch_id").desc())
     counts = counts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    pairs = _read_or_none(spark, os.path.join(out_root, "pairs"))
-    if pairs is None:
-        pairs = spark.createDataFrame([], "spider string, r_ts timestamp, latency double")
-    return combine_rates(counts, rate_latency(pairs))
+    exchanges = spark.read.parquet(os.path.join(out_root, "exchanges"))
+    return combine_rates(counts, rate_latency(latency_pairs(exchanges)))
 
 
 # ------------------------------------------------------------------ alerts

@@ -32,3 +32,30 @@ def test_schema_change_fails(spark, data_dir, tmp_path):
     RF.write_version(S.stage_race_entries(raw).drop("odds_decimal"), table)
     with pytest.raises(RF.SchemaChanged):
         RF.refresh_table(spark, raw, "race_entry", table)
+
+
+def test_late_items_are_staged(spark, data_dir, tmp_path):
+    """Items created before the newest staged row but loaded after it are staged too."""
+    from paddock.sources.ingest import load_items
+    root, envelope = f"{data_dir}/sf0.01", str(tmp_path / "raw")
+    T.envelope(spark, root).write.parquet(envelope)
+    RF.refresh_staging(spark, spark.read.parquet(envelope), str(tmp_path))
+    quarantine = str(tmp_path / "rejected")
+    first = load_items(T.crawl_items(spark, root), envelope, quarantine)
+    again = load_items(T.crawl_items(spark, root), envelope, quarantine)
+    assert first["appended"] > 0 and first["rejected"] > 0
+    assert (again["appended"], again["rejected"]) == (0, 0)
+    raw = spark.read.parquet(envelope)
+    staged = RF.refresh_staging(spark, raw, str(tmp_path))
+    for table, item_type in S.STAGING_TABLES.items():
+        assert staged[table].count() == S.STAGERS[item_type](raw).count(), table
+
+
+def test_csv_feed_reads_back(spark, data_dir, tmp_path):
+    raw = T.envelope(spark, f"{data_dir}/sf0.001")
+    feeds = []
+    for fmt in ("jsonl", "csv"):
+        RF.export_items(raw, "news", str(tmp_path / fmt), fmt)
+        feeds.append(sorted((r.data_hash, r.created_at) for r in
+                            RF.read_feed(spark, "news", str(tmp_path / fmt), fmt).collect()))
+    assert feeds[0] == feeds[1] and feeds[0]
