@@ -219,7 +219,7 @@ def series_ratios(spark, root):
 
 def evaluate_alerts(spark, root):
     from paddock.operators.metrics import evaluate_alerts as alerts
-    return alerts(T.metric_samples(spark, root))
+    return alerts(T.metric_samples(spark, root).unionByName(T.exporter_samples(spark, root)))
 
 
 def detect_silence(spark, root):

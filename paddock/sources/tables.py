@@ -38,3 +38,7 @@ def crawl_events(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "metric_samples")
+
+
+def exporter_samples(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "exporter_samples")
