@@ -34,6 +34,11 @@ def _exists(df: DataFrame, col: str, ref: DataFrame, ref_col: str, out: str) ->
             .withColumn(out, F.col("_ref")).drop("_ref"))
 
 
+def latest_runners(staged: DataFrame, key: str) -> DataFrame:
+    """The latest staged row per horse in race, with its key under the name `key`."""
+    return latest_per_key(staged, RUNNER, LATEST).withColumn(key, surrogate_key(*RUNNER))
+
+
 def fact_races(cards: DataFrame, tracks: DataFrame) -> DataFrame:
     df = latest_per_key(cards, RACE, LATEST).withColumn("race_key", race_key())
     df = lookup_key(df, "track_name", tracks, "track_name", "track_key", "track_key")
@@ -44,8 +49,7 @@ def fact_races(cards: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def fact_race_entries(entries: DataFrame, races: DataFrame, horses: DataFrame,
                       trainers: DataFrame, jockeys: DataFrame) -> DataFrame:
-    df = latest_per_key(entries, RUNNER, LATEST).withColumns(
-        {"entry_key": surrogate_key(*RUNNER), "_rk": race_key()})
+    df = latest_runners(entries, "entry_key").withColumn("_rk", race_key())
     df = _exists(df, "_rk", races, "race_key", "race_key").drop("_rk")
     h = horses.select(F.col("horse_name").alias("_h"), "horse_key",
                       F.col("current_owner_key").alias("owner_key"),
@@ -59,8 +63,7 @@ def fact_race_entries(entries: DataFrame, races: DataFrame, horses: DataFrame,
 
 
 def fact_race_results(results: DataFrame, races: DataFrame, horses: DataFrame) -> DataFrame:
-    df = latest_per_key(results, RUNNER, LATEST).withColumns(
-        {"result_key": surrogate_key(*RUNNER), "_rk": race_key()})
+    df = latest_runners(results, "result_key").withColumn("_rk", race_key())
     df = _exists(df, "_rk", races, "race_key", "race_key").drop("_rk")
     df = lookup_key(df, "horse_name", horses, "horse_name", "horse_key", "horse_key")
     return df.select("result_key", "race_key", "horse_key", *RUNNER, "finish_position",
@@ -72,8 +75,11 @@ def fact_race_payouts(payouts: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row per staged payout; `race_key` is computed from the track name."""
     df = payouts.withColumns({"payout_key": item_key(), "race_key": race_key()})
     df = lookup_key(df, "track_name", tracks, "track_name", "track_key", "track_key")
-    return df.select("payout_key", "race_key", "track_key", *RACE, "win_payout",
-                     "exacta_payout", "total_pool", *fact_tail())
+    return df.select("payout_key", "race_key", "track_key", *RACE,
+                     *[f"{n}_payout" for n in ("win", "place", "show", "exacta", "trifecta", "superfecta")],
+                     "win_horse_name", "place_horses", "show_horses",
+                     *[f"{n}_combination" for n in ("exacta", "trifecta", "superfecta")],
+                     "total_pool", "win_pool", *fact_tail())
 
 
 def fact_speed_figures(speed: DataFrame, horses: DataFrame, tracks: DataFrame,

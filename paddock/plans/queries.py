@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators import form
 from paddock.operators import reports as R
+from paddock.operators.facts import latest_runners
 from paddock.operators.staging import STAGE_RACE_ENTRIES_SQL as _ENTRIES
 from paddock.operators.staging import STAGE_RACE_RESULTS_SQL as _RESULTS
 from paddock.operators.text import ENTITY_OUTPUT, SENTIMENT_COLUMNS
@@ -110,8 +112,10 @@ def build_fct_race_results(spark, root, warehouse_path=None):
 
 
 def build_fct_race_payouts(spark, root, warehouse_path=None):
-    return publish_table(spark, warehouse(spark, root).fct_race_payouts, "fct_race_payouts",
-                         warehouse_path)
+    stored = publish_table(spark, warehouse(spark, root).fct_race_payouts, "fct_race_payouts",
+                           warehouse_path)
+    return stored.select("payout_key", "race_key", "track_key", "track_name", "race_date", "race_number",
+                         "win_payout", "exacta_payout", "total_pool", "staging_id", "data_hash", "scraped_dt")
 
 
 def build_fct_speed_figures(spark, root, warehouse_path=None):
@@ -167,6 +171,31 @@ def odds_movement(spark, root):
     return R.odds_movement(T.crawl_items(spark, root))
 
 
+def runner_form(spark, root):
+    w = warehouse(spark, root)
+    return form.runner_form(latest_runners(w.stg_race_entries, "entry_key"),
+                            latest_runners(w.stg_race_results, "result_key"))
+
+
+def betting_returns(spark, root):
+    w = warehouse(spark, root)
+    return form.betting_returns(latest_runners(w.stg_race_entries, "entry_key"),
+                                latest_runners(w.stg_race_results, "result_key"))
+
+
+def track_bias(spark, root):
+    w = warehouse(spark, root)
+    return form.track_bias(w.fct_races, latest_runners(w.stg_race_entries, "entry_key"),
+                           latest_runners(w.stg_race_results, "result_key"))
+
+
+def crawl_backlog(spark, root, as_of=None):
+    from paddock.operators.extract import page_links
+    w, pages = warehouse(spark, root), T.stored_pages(spark, root)
+    return R.crawl_backlog(page_links(pages), pages, T.envelope(spark, root), w.stg_race_entries,
+                           w.stg_race_results, as_of)
+
+
 # ------------------------------------------------------------- ingestion
 
 def ingest_crawl_items(spark, root):
