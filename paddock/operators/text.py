@@ -194,6 +194,9 @@ def sentiment_daily_trends(entities: DataFrame) -> DataFrame:
                       F.col("extracted_track_name").alias("track_name"), "category")
              .agg(*_label_counts(),
                   F.avg("overall_sentiment_score").alias("_avg"),
+                  F.avg("basic_sentiment_score").alias("_basic"),
+                  F.avg("racing_sentiment_score").alias("_racing"),
+                  F.avg("word_count").alias("_words"),
                   F.avg("text_quality_score").alias("_quality"),
                   F.stddev_samp(F.col("overall_sentiment_score").cast("double"))
                   .alias("_volatility")))
@@ -204,7 +207,13 @@ def sentiment_daily_trends(entities: DataFrame) -> DataFrame:
         "trend_date", "news_source", "track_name", "category", "total_articles",
         "positive_articles", "negative_articles", "neutral_articles",
         F.round("_avg", 4).cast("decimal(10,4)").alias("avg_sentiment_score"),
+        F.round("_basic", 4).cast("decimal(10,4)").alias("avg_basic_sentiment"),
+        F.round("_racing", 4).cast("decimal(10,4)").alias("avg_racing_sentiment"),
+        F.round("_words", 2).cast("decimal(10,2)").alias("avg_word_count"),
+        F.round("_quality", 4).cast("decimal(10,4)").alias("avg_quality_score"),
         _pct("positive_articles").alias("positive_percentage"),
+        _pct("negative_articles").alias("negative_percentage"),
+        _pct("neutral_articles").alias("neutral_percentage"),
         _intensity(F.col("_avg"), 0.3, 0.1, "positive", "very_positive", "negative",
                    "very_negative").alias("sentiment_intensity"),
         F.when(F.col("total_articles") >= 20, "high").when(F.col("total_articles") >= 10, "medium")
@@ -239,6 +248,9 @@ def track_sentiment_summary(entities: DataFrame, as_of=None) -> DataFrame:
                      F.col("extracted_track_key").alias("track_key"))
             .agg(*_label_counts(),
                  F.count_distinct(F.to_date(ts)).alias("days_covered"),
+                 F.min(F.to_date(ts)).alias("first_date"), F.max(F.to_date(ts)).alias("last_date"),
+                 F.min(score).alias("min_sentiment_score"), F.max(score).alias("max_sentiment_score"),
+                 F.stddev_samp(score.cast("double")).alias("_deviation"),
                  F.avg(score).alias("_avg"),
                  F.avg("text_quality_score").alias("_quality"),
                  F.avg(F.when(ts >= since30, score)).alias("_avg30"),
@@ -250,6 +262,8 @@ def track_sentiment_summary(entities: DataFrame, as_of=None) -> DataFrame:
     ranked = base.withColumns({
         "sentiment_rank": F.rank().over(Window.orderBy(F.col("_avg").desc())),
         "volume_rank": F.rank().over(Window.orderBy(F.col("total_articles").desc())),
+        "quality_rank": F.rank().over(Window.orderBy(F.col("_quality").desc())),
+        "volume_quartile": F.ntile(4).over(Window.orderBy("total_articles", "track_name")),
         "sentiment_quartile": F.ntile(4).over(Window.orderBy(F.col("_avg"), F.col("track_name"))),
         "_tracks": F.count(F.lit(1)).over(everything),
     })
@@ -257,6 +271,12 @@ def track_sentiment_summary(entities: DataFrame, as_of=None) -> DataFrame:
     out = ranked.select(
         "track_name", "track_key", "total_articles", "days_covered",
         F.round("_avg", 4).cast("decimal(10,4)").alias("avg_sentiment_score"),
+        "first_date", "last_date", "min_sentiment_score", "max_sentiment_score",
+        F.round("_deviation", 4).cast("decimal(10,4)").alias("sentiment_deviation"),
+        "positive_articles", "negative_articles", "neutral_articles",
+        *[_pct(f"{label}_articles").alias(f"{label}_percentage") for label in ("positive", "negative", "neutral")],
+        F.round("_avg30", 4).cast("decimal(10,4)").alias("recent_30d_sentiment"),
+        F.round("_avg7", 4).cast("decimal(10,4)").alias("recent_7d_sentiment"),
         "recent_7d_articles", "recent_30d_articles",
         F.when(diff > 0.1, "strongly_improving").when(diff > 0.05, "improving")
         .when(diff < -0.1, "strongly_declining").when(diff < -0.05, "declining")
@@ -265,7 +285,9 @@ def track_sentiment_summary(entities: DataFrame, as_of=None) -> DataFrame:
                    "very_negative").alias("overall_sentiment_category"),
         F.col("sentiment_rank").cast("int").alias("sentiment_rank"),
         F.col("volume_rank").cast("int").alias("volume_rank"),
+        F.col("quality_rank").cast("int").alias("quality_rank"),
         F.col("sentiment_quartile").cast("int").alias("sentiment_quartile"),
+        F.col("volume_quartile").cast("int").alias("volume_quartile"),
         F.round(F.col("total_articles").cast("decimal(20,0)") / F.col("days_covered"), 2)
         .cast("decimal(10,2)").alias("articles_per_day"),
         F.when((F.col("sentiment_rank") <= 5) & (F.col("volume_rank") <= 10),

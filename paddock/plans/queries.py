@@ -138,11 +138,18 @@ def news_entities(spark, root):
 
 
 def sentiment_daily_trends(spark, root):
-    return warehouse(spark, root).mart_sentiment_trends
+    return warehouse(spark, root).mart_sentiment_trends.select(
+        "trend_date", "news_source", "track_name", "category", "total_articles", "positive_articles",
+        "negative_articles", "neutral_articles", "avg_sentiment_score", "positive_percentage",
+        "sentiment_intensity", "volume_category", "content_quality_tier", "sentiment_volatility",
+        "sentiment_7day_avg", "sentiment_momentum")
 
 
 def track_sentiment_summary(spark, root, as_of=None):
-    return warehouse(spark, root, as_of).mart_track_sentiment_summary
+    return warehouse(spark, root, as_of).mart_track_sentiment_summary.select(
+        "track_name", "track_key", "total_articles", "days_covered", "avg_sentiment_score",
+        "recent_7d_articles", "recent_30d_articles", "sentiment_trend", "overall_sentiment_category",
+        "sentiment_rank", "volume_rank", "sentiment_quartile", "articles_per_day", "business_insight")
 
 
 # ---------------------------------------------------------------- reports

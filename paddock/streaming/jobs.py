@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import partial
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -34,8 +36,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 # ------------------------------------------------------------------ ingest
@@ -256,7 +260,7 @@ def rule_signals(samples: DataFrame, rules=STREAM_RULES) -> DataFrame:
     return out
 
 
-def _alert_step(key, frames, state):
+def _alert_step(expiry_seconds, key, frames, state):
     """Advance one rule-and-series state over a batch of samples, in time order."""
     rule, skey = key
     if state.hasTimedOut:
@@ -283,17 +287,21 @@ def _alert_step(key, frames, state):
             pending, fired = None, False
         last = t
     state.update((pending, last, fired))
-    state.setTimeoutTimestamp(int(last // 1000) + 3_600_000)
+    state.setTimeoutTimestamp(int(last // 1000) + expiry_seconds * 1000)
     if rows:
         yield pd.DataFrame([{"rule": rule, "skey": skey, "state": s, "since_us": p, "at_us": a}
                             for s, p, a in rows])
 
 
-def alert_states(samples: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Alert transitions (pending, firing, resolved, expired) per rule and series."""
+def alert_states(samples: DataFrame, lateness: str = "10 minutes", expiry_seconds: int = 3600) -> DataFrame:
+    """Alert transitions (pending, firing, resolved, expired) per rule and series.
+
+    An alert whose series has sent nothing for `expiry_seconds` expires, which keeps the
+    state of series that ended from piling up.
+    """
     sig = rule_signals(samples).withWatermark("event_ts", lateness)
     return sig.groupBy("rule", "skey").applyInPandasWithState(
-        _alert_step, ALERT_OUT_SCHEMA, ALERT_STATE_SCHEMA, "append",
+        partial(_alert_step, expiry_seconds), ALERT_OUT_SCHEMA, ALERT_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
