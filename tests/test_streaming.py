@@ -1,5 +1,6 @@
 """Streams over split inputs, stopped and restarted, equal the batch jobs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -72,3 +73,21 @@ def test_rates_stream_equals_batch(spark, small, tmp_path):
     want = [tuple(r) for r in J.crawl_rates(events).collect()]
     ok, why = same_rows(got, want)
     assert ok, why
+
+
+def test_alert_stream_across_files(spark, tmp_path):
+    # made-up `up` gauge of one service: down from 60 s to 240 s, then up again
+    start = dt.datetime(2024, 1, 1)
+    rows = [(start + dt.timedelta(seconds=s), "up", {"job": "web"}, 0.0 if 60 <= s <= 240 else 1.0)
+            for s in range(0, 301, 15)]
+    src = str(tmp_path / "samples")
+    for part in (rows[:8], rows[8:]):       # the outage spans both files
+        spark.createDataFrame(part, "ts timestamp_ntz, metric string, labels map<string,string>, value double") \
+            .coalesce(1).write.mode("append").parquet(src)
+        stream = J.read_items_stream(spark, src, max_files=1)
+        J.stream_alerts(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    origin = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
+    got = [(r.rule, r.state, r.since_us // 1_000_000 - origin, r.at_us // 1_000_000 - origin)
+           for r in spark.read.parquet(str(tmp_path / "out")).orderBy("at_us").collect()]
+    assert got == [("ServiceDown", "pending", 60, 60), ("ServiceDown", "firing", 60, 180),
+                   ("ServiceDown", "resolved", 60, 255)]
