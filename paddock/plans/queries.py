@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import form
+from paddock.operators import form, ratings
 from paddock.operators import reports as R
+from paddock.operators.common import union_all
 from paddock.operators.facts import latest_runners
+from paddock.operators.mentions import name_mentions
 from paddock.operators.staging import STAGE_RACE_ENTRIES_SQL as _ENTRIES
 from paddock.operators.staging import STAGE_RACE_RESULTS_SQL as _RESULTS
 from paddock.operators.text import ENTITY_OUTPUT, SENTIMENT_COLUMNS
@@ -196,6 +198,20 @@ def track_bias(spark, root):
                            latest_runners(w.stg_race_results, "result_key"))
 
 
+def horse_ratings(spark, root):
+    w = warehouse(spark, root)
+    return ratings.horse_ratings(latest_runners(w.stg_race_entries, "entry_key"),
+                                 latest_runners(w.stg_race_results, "result_key"))
+
+
+def news_connections(spark, root):
+    """Which known horses, trainers and jockeys every article names, and how often."""
+    w = warehouse(spark, root)
+    names = union_all(dim.select(F.lit(kind).alias("kind"), F.col(f"{kind}_name").alias("name")) for kind, dim in
+                      (("horse", w.dim_horses), ("trainer", w.dim_trainers), ("jockey", w.dim_jockeys)))
+    return name_mentions(w.fct_news, names, "news_key")
+
+
 def crawl_backlog(spark, root, as_of=None):
     from paddock.operators.extract import page_links
     w, pages = warehouse(spark, root), T.stored_pages(spark, root)

@@ -10,8 +10,6 @@ and the anti join against stored history are Spark expressions and joins.
 from __future__ import annotations
 
 import json
-import os
-import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators.common import spread
+from paddock.operators.extract import page_items
 from paddock.operators.staging import ITEM_TYPES
-from paddock.session import checkpoint_dir
+from paddock.session import stored
+from paddock.sources.pages import parse_pages
 
 CANONICAL_TYPE = T.StructType([
     T.StructField("canonical", T.StringType()),
@@ -142,9 +142,7 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     # Materialise the new rows once, as Parquet in the shared checkpoint
     # folder, before the append: the ids are fixed there, and the append
     # never reads the table it is adding to.
-    path = os.path.join(checkpoint_dir(spark), f"load-{uuid.uuid4().hex}")
-    assign_ids(fresh, existing).select(*existing.columns).write.parquet(path)
-    staged = spark.read.schema(existing.schema).parquet(path)
+    staged = stored(assign_ids(fresh, existing).select(*existing.columns), "load")
     counts = {"appended": staged.count(), "rejected": 0, "rows": staged}
     if counts["appended"]:
         staged.write.mode("append").parquet(envelope_path)
@@ -155,11 +153,19 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
             known = spark.read.parquet(quarantine_path).select("item_id").distinct()
             q = q.join(known, "item_id", "left_anti")
         # Written aside first, because the append must not read its own table.
-        path = os.path.join(checkpoint_dir(spark), f"rejected-{uuid.uuid4().hex}")
-        q.write.parquet(path)
-        q = spark.read.schema(q.schema).parquet(path)
+        q = stored(q, "rejected")
         counts["rejected"] = q.count()
         if counts["rejected"]:
             q.write.mode("append").parquet(quarantine_path)
     fp.unpersist()
     return counts
+
+
+def load_stored_pages(pages: DataFrame, envelope_path: str) -> dict:
+    """Append the items of stored pages that the envelope lacks, as a crawl would.
+
+    Pages are parsed once and their parse is written to the checkpoint folder,
+    where every item type reads only the fields it needs.  Returns what
+    `load_items` returns; `created_at` is when a page with the item was first fetched.
+    """
+    return load_items(page_items(stored(parse_pages(pages), "parsed-pages")), envelope_path)

@@ -1,6 +1,8 @@
 """Render made-up race-day and article pages, extract them, and compare."""
 
 import datetime as dt
+import json
+from collections import Counter
 
 import pytest
 
@@ -98,3 +100,26 @@ def test_articles(pages):
     assert (a.title, a.author, a.publication_date, a.content) == (
         "Big Day", "Kit Jardell", "2025-06-27 15:08:41", "First line tail. Second one")
     assert "https://e.example/news/2" not in arts
+
+
+def test_items_of_stored_pages_load_once(spark, pages, tmp_path):
+    from paddock.sources.ingest import load_stored_pages
+    envelope = str(tmp_path / "envelope")
+    spark.createDataFrame([], "id bigint, spider_name string, source_url string, raw_data string, "
+                              "crawl_run_id string, data_hash string, item_type string, "
+                              "created_at timestamp_ntz, updated_at timestamp_ntz").write.parquet(envelope)
+    again = pages.selectExpr("url", "html", "fetched_at + interval 1 day as fetched_at")
+    rows = load_stored_pages(pages.unionByName(again), envelope)["rows"].collect()
+    assert {r.created_at for r in rows} == {dt.datetime(2024, 12, 6, 23)}
+    items = [json.loads(r.raw_data) for r in rows]
+    assert Counter(i["type"] for i in items) == {
+        "track_info": 1, "race_card": 1, "race_entry": 3, "race_result": 2, "hrn_speed_result": 2, "news": 1}
+    race = {"url": "https://e.example/entries-results/glen-park/2024-12-07", "track_name": "Glen Park",
+            "race_date": "2024-12-07", "race_number": "4"}
+    assert race | {"type": "race_result", "finish_position": 1, "horse_name": "Amber Lantern",
+                   "win_payout": "$3.40", "place_payout": "$2.40", "show_payout": "$2.10"} in items
+    assert race | {"type": "hrn_speed_result", "hrn": "101", "horse_name": "Amber Lantern", "sire": "Old Harbor",
+                   "age": "4"} in items
+    news = next(i for i in items if i["type"] == "news")
+    assert (news["news_source"], news["title"]) == ("e.example", "Big Day")
+    assert load_stored_pages(again, envelope)["appended"] == 0
