@@ -54,19 +54,6 @@ def with_activity(df: DataFrame, last_seen_col: str, as_of=None) -> DataFrame:
     return df.withColumn("is_active", F.coalesce(cond, F.lit(False)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before costly per-row Python work.
-
-    Only when the input has fewer partitions than the cluster has task slots
-    (a few large files) is a round-robin repartition added; inputs that are
-    already split finely keep their partitioning and pay no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def union_all(dfs) -> DataFrame:
     """Union by name, pairing inputs level by level.
 

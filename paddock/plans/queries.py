@@ -707,7 +707,7 @@ def export_items_feed(spark, root, item_type: str = "race_entry", fmt: str = "js
     from paddock.streaming.jobs import scratch_folder
     path = scratch_folder(spark, f"feed-{item_type}")
     export_items(T.envelope(spark, root), item_type, path, fmt)
-    return read_feed(spark, item_type, path, fmt)
+    return read_feed(spark, path, fmt)
 
 
 # ------------------------------------------------------------ reference SQL

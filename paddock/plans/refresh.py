@@ -187,40 +187,50 @@ def weekly_backfill(spark: SparkSession, items: DataFrame, envelope_path: str,
     return _summary(spark, {**staged, **models}, "backfill")
 
 
-def export_items(raw: DataFrame, item_type: str, path: str, fmt: str = "jsonl") -> None:
+FEED_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _payload(text: str):
+    return F.parse_json(text).cast("map<string,variant>")
+
+
+def export_items(raw: DataFrame, item_type: str, path: str, fmt: str = "jsonl",
+                 rows_per_file: int = 1_000_000) -> None:
     """Write the stored items of one type as a UTF-8 JSON Lines or CSV feed.
 
-    Each record holds the payload's fields as top-level values plus
-    `data_hash` and `created_at`.  JSON Lines omits absent fields; CSV has a
-    header of all field names, sorted, with empty cells for absent values.
+    Each record holds all fields of the payload as top-level values plus `data_hash`
+    and `created_at`.  JSON Lines keeps their types.  CSV holds text, with a header of
+    all field names in use, sorted, and an empty cell for an absent or null value;
+    `rows_per_file` bounds its files, which have to be read by one task each.
     """
-    fields = sorted(set(S.ITEM_FIELDS[item_type]) | {"type", "url"})
-    schema = S.payload_schema(fields)
-    df = (raw.where(F.col("item_type") == item_type)
-          .select(F.from_json("raw_data", schema).alias("p"), "data_hash", "created_at")
-          .select(*[F.col(f"p.{f}").alias(f) for f in fields], "data_hash",
-                  F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("created_at")))
+    own = {"data_hash": F.col("data_hash"), "created_at": F.date_format("created_at", FEED_TIME)}
+    rows = raw.where(F.col("item_type") == item_type).select(
+        F.map_filter(_payload("raw_data"), lambda k, _: ~k.isin(*own)).alias("p"),
+        *[value.alias(name) for name, value in own.items()])
     if fmt == "jsonl":
-        df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+        record = F.map_concat("p", F.create_map(*[c for n in own for c in (F.lit(n), F.col(n).cast("variant"))]))
+        rows.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)
     elif fmt == "csv":
-        cols = sorted(fields + ["data_hash", "created_at"])
-        df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"') \
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
-            .option("encoding", "UTF-8").option("nullValue", "").csv(path)
+        # One row for each field name in use, not for each item.
+        names = [r.name for r in rows.select(F.explode(F.map_keys("p")).alias("name")).distinct().collect()]
+        cells = {n: F.col("p")[n].cast("string") for n in names} | {n: F.col(n) for n in own}
+        (rows.select(*[cells[n].alias(n) for n in sorted(cells)]).write.mode("overwrite")
+         .options(header=True, escape='"', encoding="UTF-8", nullValue="", maxRecordsPerFile=rows_per_file,
+                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
     else:
         raise ValueError(f"unknown feed format {fmt}")
 
 
-def read_feed(spark: SparkSession, item_type: str, path: str, fmt: str = "jsonl") -> DataFrame:
+def read_feed(spark: SparkSession, path: str, fmt: str = "jsonl") -> DataFrame:
     """Read a feed written by `export_items` back as (data_hash, created_at, payload)."""
-    fields = sorted(set(S.ITEM_FIELDS[item_type]) | {"type", "url"})
-    schema = S.payload_schema(sorted(fields + ["data_hash", "created_at"]))
     if fmt == "jsonl":
-        df = spark.read.schema(schema).json(path)
+        record = _payload("value")
+        rows = spark.read.text(path).select(
+            *[record[n].cast("string").alias(n) for n in ("data_hash", "created_at")],
+            F.map_filter(record, lambda k, _: ~k.isin("data_hash", "created_at")).alias("p"))
     else:
-        df = spark.read.schema(schema).option("header", True).option("multiLine", True) \
-            .option("escape", '"').csv(path)
-    return df.select("data_hash",
-                     F.to_timestamp("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-                     .cast("timestamp_ntz").alias("created_at"),
-                     F.to_json(F.struct(*[F.col(f) for f in fields])).alias("payload"))
+        # Any mark other than "" tells empty cells, which are null, from quoted empty texts.
+        rows = spark.read.options(header=True, multiLine=True, escape='"', nullValue="\0").csv(path)
+        rows = rows.withColumn("p", F.struct(*[c for c in rows.columns if c not in ("data_hash", "created_at")]))
+    return rows.select("data_hash", F.to_timestamp("created_at", FEED_TIME).cast("timestamp_ntz").alias("created_at"),
+                       F.to_json("p", {"ignoreNullFields": "false"} if fmt == "jsonl" else None).alias("payload"))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from paddock.operators import extract as X
+from paddock.sources.pages import parse_page
 
 # Made-up runners: (post, horse, figure, sire, trainer, jockey, odds, use_link)
 RUNNERS = [("1", "Amber Lantern", "101", "Old Harbor", "T. Alder", "J. Birch", "5/2", True),
@@ -102,6 +103,13 @@ def test_articles(pages):
     assert "https://e.example/news/2" not in arts
 
 
+def test_odd_markup_is_read_to_the_end():
+    """Made-up pages: a malformed marked section, and tags nested thousands deep."""
+    page = parse_page("u", "<main><h1>Glen Park Entries<![ x ]></h1></main><article><h1>End</h1></article>")
+    assert (page["main_heading"], page["title"]) == ("Glen Park Entries", "End")
+    assert parse_page("u", "<main><h1>" + "<b>" * 5000 + "deep</h1></main>")["main_heading"] == "deep"
+
+
 def test_items_of_stored_pages_load_once(spark, pages, tmp_path):
     from paddock.sources.ingest import load_stored_pages
     envelope = str(tmp_path / "envelope")

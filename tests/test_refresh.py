@@ -1,6 +1,7 @@
 """Incremental staging equals a full rebuild for any earlier state of the table."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,11 +52,23 @@ def test_late_items_are_staged(spark, data_dir, tmp_path):
         assert staged[table].count() == S.STAGERS[item_type](raw).count(), table
 
 
-def test_csv_feed_reads_back(spark, data_dir, tmp_path):
-    raw = T.envelope(spark, f"{data_dir}/sf0.001")
-    feeds = []
-    for fmt in ("jsonl", "csv"):
-        RF.export_items(raw, "news", str(tmp_path / fmt), fmt)
-        feeds.append(sorted((r.data_hash, r.created_at) for r in
-                            RF.read_feed(spark, "news", str(tmp_path / fmt), fmt).collect()))
-    assert feeds[0] == feeds[1] and feeds[0]
+@pytest.mark.parametrize("item_type", ["news", "race_result"])
+def test_feeds_read_back(spark, data_dir, tmp_path, item_type):
+    """JSON Lines returns every payload as stored; CSV returns its values as text."""
+    raw = T.envelope(spark, f"{data_dir}/sf0.001").withColumn(
+        "raw_data", F.regexp_replace("raw_data", r"^\{", '{"a new field": 7, "data_hash": "x", '))
+    stored = raw.where(F.col("item_type") == item_type).collect()
+    want = {}
+    for r in stored:
+        item = json.loads(r.raw_data)
+        del item["data_hash"]
+        want[r.data_hash] = (r.created_at, item)
+
+    def feed(fmt):
+        RF.export_items(raw, item_type, str(tmp_path / fmt), fmt)
+        return {r.data_hash: (r.created_at, json.loads(r.payload))
+                for r in RF.read_feed(spark, str(tmp_path / fmt), fmt).collect()}
+
+    assert feed("jsonl") == want and want
+    assert feed("csv") == {h: (t, {k: str(v) for k, v in item.items() if v is not None})
+                           for h, (t, item) in want.items()}
