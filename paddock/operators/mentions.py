@@ -28,13 +28,14 @@ def _stretches(pieces: Column, lengths: list[int]) -> Column:
 
     def stretch(at, words):
         after = at + 2 * words - 1
+        # Null where fewer words are left.  `slice` would copy the whole text each time.
+        core = F.concat(*[F.get(pieces, at + k) for k in range(-1, 2 * words - 2)])
         return F.struct(at.alias("at"), after.alias("after_at"), (after == F.size(pieces)).alias("gap_ends_text"),
-                        F.array_join(F.slice(pieces, at, 2 * words - 1), "").alias("core"),
-                        F.get(pieces, at - 2).alias("before"), F.get(pieces, after - 1).alias("after"))
+                        core.alias("core"), F.get(pieces, at - 2).alias("before"),
+                        F.get(pieces, after - 1).alias("after"))
 
-    fitting = lambda at: F.filter(F.array(*map(F.lit, lengths)), lambda n: at + 2 * n - 2 <= F.size(pieces))
     return F.flatten(F.transform(F.sequence(first, F.size(pieces), F.lit(2)),
-                                 lambda at: F.transform(fitting(at), lambda n: stretch(at, n))))
+                                 lambda at: F.array(*[stretch(at, n) for n in lengths])))
 
 
 def name_mentions(texts: DataFrame, names: DataFrame, key: str) -> DataFrame:
