@@ -31,8 +31,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of similar texts."""
-    return drop_near_duplicates(docs)
+    """One document of every group of texts whose five-word shingles agree to 80 per cent or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

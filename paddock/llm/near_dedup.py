@@ -9,6 +9,8 @@ bounded size, and only the links that hold its groups together are returned.
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,9 @@ from paddock.llm.graph import connected, smallest_roots
 from paddock.llm.storage import written
 from paddock.llm.words import mix, shingles, words
 
-# 32 bands of 8 values: texts of similarity 0.85 meet in one with a chance of 0.99996.
-BANDS, BAND_ROWS = 32, 8
-BINS = BANDS * BAND_ROWS
+# Texts that are just similar enough share no band with at most this chance.
+MISSED = 4e-5
+MOST_BANDS = 64
 
 # A task compares two blocks of a cluster, each with about so many texts and shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 400, 2_000_000
@@ -34,20 +36,34 @@ BIT_MAP_WORDS = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def signature(elements: np.ndarray) -> np.ndarray:
-    """The SuperMinHash signature of a set of 64-bit hashes.
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, and values in each, find texts of at least this similarity.
+
+    Bands are as long as `MOST_BANDS` of them allow, since long ones bring fewer
+    dissimilar texts together.  Both numbers are powers of two.
+    """
+    for size in (8, 4, 2, 1):
+        alike = (min(percent, 99) / 100) ** size
+        bands = 1 << math.ceil(math.log2(math.log(MISSED) / math.log1p(-alike)))
+        if bands <= MOST_BANDS:
+            break
+    return bands, size
+
+
+def signature(elements: np.ndarray, length: int = 256) -> np.ndarray:
+    """The SuperMinHash signature of a set of 64-bit hashes; its length is a power of two.
 
     Each element visits all bins in an order of its own and leaves in its k-th bin
     a value between k and k + 1; bins keep their smallest value.  Once every bin is
     taken, later visits cannot change any, so the walk ends.
     """
-    bins = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    bins = np.full(length, np.iinfo(np.uint64).max, dtype=np.uint64)
     first = mix(elements ^ _ODD)
     step = (first >> np.uint64(32)) | np.uint64(1)    # odd, so it passes through all bins
-    at, width = 0, max(1, 4 * BINS // len(elements))
-    while at < BINS:
-        ranks = np.arange(at, min(at + width, BINS), dtype=np.uint64)[:, None]
-        places = ((first + ranks * step) % np.uint64(BINS)).astype(np.int64)
+    at, width = 0, max(1, 4 * length // len(elements))
+    while at < length:
+        ranks = np.arange(at, min(at + width, length), dtype=np.uint64)[:, None]
+        places = ((first + ranks * step) % np.uint64(length)).astype(np.int64)
         values = (ranks << np.uint64(54)) | (mix(elements + (ranks + np.uint64(1)) * _ODD) >> np.uint64(10))
         np.minimum.at(bins, places.ravel(), values.ravel())
         at += len(ranks)
@@ -56,10 +72,10 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return bins
 
 
-def band_keys(bins: np.ndarray) -> np.ndarray:
+def band_keys(bins: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band of a signature."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in bins.reshape(BANDS, BAND_ROWS).T:
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in bins.reshape(bands, -1).T:
         keys = mix(keys * _ODD + column)
     return keys.view(np.int64)
 
@@ -79,10 +95,14 @@ def set_digest(own: np.ndarray) -> bytes:
 _PROFILE = {"n_shingles": pa.int64(), "set_id": pa.binary(), "bands": pa.list_(pa.int64())}
 
 
-def _profile(texts: pa.Array) -> dict[str, list]:
-    sets = text_shingles(texts)
-    return {"n_shingles": [len(s) for s in sets], "set_id": [set_digest(s) for s in sets],
-            "bands": [band_keys(signature(s)) if len(s) else [] for s in sets]}
+def _profile(percent: int) -> Callable[[pa.Array], dict[str, list]]:
+    bands, size = band_shape(percent)
+
+    def compute(texts: pa.Array) -> dict[str, list]:
+        sets = text_shingles(texts)
+        return {"n_shingles": [len(s) for s in sets], "set_id": [set_digest(s) for s in sets],
+                "bands": [band_keys(signature(s, bands * size), bands) if len(s) else [] for s in sets]}
+    return compute
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -125,7 +145,7 @@ def _may_be_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group the rows of `docs` (doc_id, text) by similar text.
 
     Texts are sets of five-word shingles (a shorter text is one shingle of all its
@@ -138,7 +158,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     columns of `docs` are ignored.
     """
     docs = docs.select("doc_id", "text")
-    rows = written(with_text_columns(docs, _PROFILE, _profile, keep_text=False), "signatures")
+    rows = written(with_text_columns(docs, _PROFILE, _profile(percent), keep_text=False), "signatures")
     sets = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
         "shingle-sets")
@@ -179,7 +199,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of `docs` without all but the first document of each group of similar texts.
 
     Rows that share a doc_id stay or go together; they stay if one of them does.

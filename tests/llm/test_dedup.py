@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import drop_near_copies
 from paddock.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from paddock.llm.near_dedup import drop_near_duplicates, near_duplicates, signature
+from paddock.llm.near_dedup import band_shape, drop_near_duplicates, near_duplicates, signature
 
 
 def test_equal_texts_keep_the_largest_id(frame):
@@ -27,7 +28,7 @@ def test_exact_duplicates_of_odd_rows(odd):
     assert exact_duplicates(odd.where("false")).count() == 0
 
 
-def _brute_force(rows):
+def _brute_force(rows, percent):
     def shingles(text):
         words = text.lower().split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -35,7 +36,7 @@ def _brute_force(rows):
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
@@ -50,8 +51,22 @@ def test_near_duplicates_match_all_pairs(frame):
             words = [f"w{draw.randrange(500)}" if draw.random() < 0.01 else w for w in words]
             rows.append((len(rows), " ".join(words), "s", "en"))
     rows += [(100, "few words", "s", "en"), (101, "Few  words", "s", "en"), (102, "", "s", "en"), (103, " ", "s", "en")]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(rows)).collect()}
-    assert got == _brute_force(rows)
+    for percent in (85, 80, 40):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(rows), percent).collect()}
+        assert got == _brute_force(rows, percent)
+
+
+def test_bands_find_texts_at_the_limit():
+    for percent in (100, 85, 80, 50, 10):
+        bands, size = band_shape(percent)
+        assert (1 - (percent / 100) ** size) ** bands < 1e-4
+
+
+def test_the_pipeline_drops_texts_that_agree_to_80_per_cent(spark, frame):
+    words = [f"w{i}" for i in range(104)]       # 100 shingles, of which each text lacks 10 of the other's
+    rows = [(1, " ".join(words[:94]), "s", "en"), (2, " ".join(words[10:]), "s", "en")]
+    assert near_duplicates(frame(rows), percent=85).where("kept").count() == 2
+    assert [r.doc_id for r in drop_near_copies(spark, frame(rows), "").collect()] == [1]
 
 
 def test_near_duplicates_of_odd_rows(odd):
