@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.storage import written
-from paddock.llm.text import WORD, count_words
+from paddock.llm.text import count_words
 
 # Documents of a source are ordered by a seeded hash and summed by ranges of it
 # first, so only the range in which the share runs out is summed row by row.
@@ -104,18 +104,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0),
 def repeat_mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs` as often as `mix_sources` takes them, with `copy` counted from 1.
 
-    The document at which a source's share runs out ends with its opening words.
-    Rows that share a doc_id get the larger number of words taken of them.
+    No text is cut: the document at which a source's share runs out is taken whole
+    once more if at least half of it is wanted, else not.  Rows that share a doc_id get
+    the largest number of copies among them.
     """
-    taken = (mix_sources(docs, **options).groupBy("doc_id")
-             .agg(F.max("size").alias("_mix_size"), F.max("taken").alias("_mix_taken")))
-    size, words = F.col("_mix_size"), F.col("_mix_taken")
-    own = docs.withColumnRenamed("copy", "_mix_copy") if "copy" in docs.columns else docs
-    copies = own.join(taken.withColumnRenamed("doc_id", "_mix_id"),
-                      F.col("doc_id").eqNullSafe(F.col("_mix_id"))).where(words > 0)
-    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(words / size).cast("int"))))
-    rest = (words - (F.col("copy") - 1) * size).cast("int")
-    opening = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, rest), " ")
-    text = F.when(rest < size, opening).otherwise(F.col("text"))
-    return copies.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "copy"],
-                         "copy")
+    copies = (mix_sources(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_mix_id"))
+              .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_mix_copies")))
+    own = docs.drop("copy").join(copies, F.col("doc_id").eqNullSafe(F.col("_mix_id"))).where("_mix_copies > 0")
+    return own.select(*[c for c in docs.columns if c != "copy"],
+                      F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("copy"))
