@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from paddock.llm.licence_texts import EQUIVALENT_SPELLINGS, LICENCE_TEXTS
 
+# A short sentence that names a licence: what is licensed, and how, does not count.
+NOTICE = (r"^(?:(?:(?:this|the|all) (?:\w+ ){1,4}?(?:is|are) )?(?:made )?"
+          r"(?:licensed|released|distributed|published|provided|available|shared) under"
+          r"(?: terms of| the terms of| the terms and conditions of)?|spdx license identifier|license)(?: an?| the)? "
+          r"(.{1,100}?)(?: or later| or newer| or (?:at your option )?any later version| only| http .{1,100})?$")
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text that carry words, in the form in which licences are compared.
@@ -26,28 +32,33 @@ def digest(lines: Column) -> Column:
     return F.sha2(F.array_join(lines, " "), 256)
 
 
+def _key(text: Column) -> Column:
+    """What known texts and the parts of documents are looked up by."""
+    return F.sha2(F.regexp_replace(text, NOTICE, "under $1"), 256)
+
+
 def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = LICENCE_TEXTS) -> DataFrame:
     """Name the licence of each row of `docs` (doc_id, text).
 
     Returns one row per input row: doc_id, text_digest (SHA-256 of the canonical
     text, hex), license_id (the licence whose text the whole document is, or
     null) and notices (sorted identifiers of licences whose text is a whole line
-    of it).  `known` lists identifiers and texts; of equal texts the smallest
+    of it, or which such a line names as its terms).  `known` lists identifiers and texts; of equal texts the smallest
     identifier counts.  Null and empty texts have
     no licence.  Other columns of `docs` are ignored.
     """
     texts = docs.sparkSession.createDataFrame(known, "license_id string, text string")
     texts = texts.select("license_id", canonical_lines(F.col("text")).alias("lines"))
     # One short row per entry of the caller's list, so it can go to every executor.
-    digests = F.broadcast(texts.groupBy(digest(F.col("lines")).alias("digest"))
+    digests = F.broadcast(texts.groupBy(_key(F.array_join("lines", " ")).alias("digest"))
                           .agg(F.min("license_id").alias("license_id")))
     parts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                         canonical_lines(F.col("text")).alias("lines"))
     parts = parts.select("doc_id", "row", digest(F.col("lines")).alias("text_digest"), "lines")
     parts = parts.select("doc_id", "row", "text_digest", F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col("text_digest").alias("digest"))),
+        F.array(F.struct(F.lit(True).alias("whole"), _key(F.array_join("lines", " ")).alias("digest"))),
         F.transform(F.array_distinct("lines"), lambda line: F.struct(
-            F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest"))))).alias("part"))
+            F.lit(False).alias("whole"), _key(line).alias("digest"))))).alias("part"))
     parts = parts.select("doc_id", "row", "text_digest", "part.*").join(digests, "digest", "left")
     # All parts of a row are in one partition, so they are combined before the shuffle.
     return (parts.groupBy("row").agg(
