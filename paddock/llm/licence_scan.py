@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from paddock.llm.licence_texts import EQUIVALENT_SPELLINGS, LICENCE_TEXTS
 
+# A line that states a copyright, and no sentence that merely wraps before the word.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright[\x20\t:]*(?:\(c\)|©|&copy;|[0-9]{4}|[<\[{])|\(c\)[\x20\t]*[0-9]{4}|©"
+                  r"|all rights reserved[^\p{L}\n]*$).*$")
 # A short sentence that names a licence: what is licensed, and how, does not count.
 NOTICE = (r"^(?:(?:(?:this|the|all) (?:\w+ ){1,4}?(?:is|are) )?(?:made )?"
           r"(?:licensed|released|distributed|published|provided|available|shared) under"
@@ -21,7 +24,7 @@ def canonical_lines(text: Column) -> Column:
     and lines that only state a copyright are left out.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©).*$", "")
+    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
     for other, usual in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(usual))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
