@@ -33,9 +33,8 @@ class LanguageModel:
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
     """The hashed trigrams of some bytes, without those that span two spaces."""
-    if len(data) < 3:
-        data = np.concatenate([data, np.full(3 - len(data), 32, dtype=np.uint8)])
-    own = _LETTERS[data]
+    own = np.full(len(data) + 2, 32, dtype=np.uint32)     # a space before and after the text
+    own[1:-1] = _LETTERS[data]
     codes = (own[:-2] << 16) | (own[1:-1] << 8) | own[2:]
     codes = codes[(own[1:-1] != 32) | (own[:-2] != 32) & (own[2:] != 32)]
     return ((codes * np.uint32(2654435769)) >> np.uint32(17)).astype(np.int64)
