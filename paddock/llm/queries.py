@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import in_fold
+from paddock.llm.conversations import repair_conversations
 from paddock.llm.decontamination import find_leaks
 from paddock.llm.exact_dedup import exact_duplicates
+from paddock.llm.importance import importance_ranks
 from paddock.llm.language import identify_languages, learn_languages
 from paddock.llm.language_model import count_words, read_vocabulary, score_texts, train
 from paddock.llm.licence_scan import scan_licences
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_dedup import near_duplicates
 from paddock.llm.personal_data import RULES, all_spans, count_kind, find_personal_data
+from paddock.llm.quality import learn_quality, score_quality, with_statistics
 from paddock.llm.secret_scan import BASE_RULES, find_secrets
 from paddock.llm.storage import written
 from paddock.llm.text import span_list
@@ -95,3 +98,35 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     found = find_leaks(_table(spark, root, "documents").select("doc_id", "text"),
                        _table(spark, root, "benchmark"), keep_text=False)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def target_draw(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the twentieth drawn by that."""
+    return importance_ranks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, learned without a third of the labels."""
+    docs = _table(spark, root, "documents").select("doc_id", in_fold(3, 1).alias("held_out"), "text")
+    rows = written(with_statistics(docs), "text-statistics")
+    model = learn_quality(rows.where("not held_out"), _table(spark, root, "labels"))
+    return score_quality(rows, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def conversation_audits(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """What each conversation of `ids` (conv_id) needs to be in order, and a digest of the outcome.
+
+    Conversations without turns have nothing wrong and an empty outcome.
+    """
+    report, repaired = repair_conversations(turns)
+    line = F.struct("place", F.concat_ws(":", "role", "text").alias("line"))
+    outcome = repaired.groupBy("conv_id").agg(F.sha2(F.array_join(F.transform(
+        F.sort_array(F.collect_list(line)), lambda x: x["line"]), "\n"), 256).alias("sha256"))
+    ids, report, outcome = (t.withColumnRenamed("conv_id", name) for t, name in (
+        (ids.select("conv_id").distinct(), "conv_id"), (report, "of"), (outcome, "whose")))
+    found = (ids.join(report, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+             .join(outcome, F.col("conv_id").eqNullSafe(F.col("whose")), "left"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
