@@ -30,6 +30,14 @@ def _least(shift: int) -> int:
     return DELETE * shift if shift > 0 else -INSERT * shift
 
 
+# The cost of taking a turn for each role of a target; blank stands for the end of either.
+_FAR = 1 << 40
+_MEET = {" ": dict.fromkeys("sua ", _FAR)}
+for _turn, _own in _INITIAL.items():
+    _MEET[_turn] = {role: _FAR if _turn in "wxyz" or role == " " or role == "s" != _own else
+                    REROLE * (role != _own) + BROKEN_OFF * _turn.isupper() for role in "sua "}
+
+
 def align(turns: str, target: str, most: int) -> tuple[int, str] | None:
     """Wagner-Fischer alignment of turns with one target: its cost and least audit.
 
@@ -37,53 +45,45 @@ def align(turns: str, target: str, most: int) -> tuple[int, str] | None:
     there is no such path.
     """
     n, m = len(turns), len(target)
-    shifts = [d for d in range(-m, n + 1) if _least(d) + _least(n - m - d) <= most]
-    if not shifts:
+    if _least(n - m) > most:
         return None
-    low, high = shifts[0], shifts[-1]
-    never = most + 1
-    table = [{} for _ in range(n + 2)]        # table[i][j]: from turn i and target j to the end
-
-    def edits(i: int, j: int):
-        """The edits possible at a cell in alphabetical order: letter, cost, next cell."""
-        if i < n:
-            yield "D", DELETE, i + 1, j
-        if j < m and target[j] != "s":
-            yield "I", INSERT, i, j + 1
-        if i < n and j < m and turns[i] not in "wxyz":
-            broken = BROKEN_OFF if turns[i].isupper() else 0
-            if _INITIAL[turns[i]] == target[j]:
-                yield "K", broken, i + 1, j + 1
-            elif target[j] != "s":
-                yield "R", REROLE + broken, i + 1, j + 1
-
+    low = high = max(0, n - m)
+    while low > -m and _least(low - 1) + _least(n - m - low + 1) <= most:
+        low -= 1
+    while high < n and _least(high + 1) + _least(n - m - high - 1) <= most:
+        high += 1
+    insert = [_FAR if role == "s" else INSERT for role in target] + [_FAR]
+    # table[i][j] is the cost from turn i and place j of the target to the end of both.
+    table = [[_FAR] * (m + 2) for _ in range(n + 2)]
     for i in range(n, -1, -1):
+        row, below, meet = table[i], table[i + 1], _MEET[turns[i] if i < n else " "]
         for j in range(min(m, i - low), max(0, i - high) - 1, -1):
-            table[i][j] = 0 if (i, j) == (n, m) else min(
-                (cost + table[a].get(b, never) for _, cost, a, b in edits(i, j)), default=never)
-    total = table[0].get(0, never)
-    if total > most:
+            row[j] = 0 if i == n and j == m else min(
+                below[j] + DELETE, row[j + 1] + insert[j], below[j + 1] + meet[target[j] if j < m else " "])
+    if table[0][0] > most:
         return None
     audit, i, j = [], 0, 0
-    while (i, j) != (n, m):
-        letter, i, j = next((letter, a, b) for letter, cost, a, b in edits(i, j)
-                            if cost + table[a].get(b, never) == table[i][j])
+    while i < n or j < m:       # the first edit in the alphabet that leads to the least cost
+        if table[i][j] == table[i + 1][j] + DELETE:
+            letter, i = "D", i + 1
+        elif table[i][j] == table[i][j + 1] + insert[j]:
+            letter, j = "I", j + 1
+        else:
+            letter, i, j = "K" if _INITIAL[turns[i]] == target[j] else "R", i + 1, j + 1
         audit.append(letter)
-    return total, "".join(audit)
+    return table[0][0], "".join(audit)
 
 
-def _targets(state: int, length: int):
+def _targets(state: int, length: int, system: bool):
     """The strings of this length that may follow a state, with the state they lead to."""
-    if length <= 0:
-        if not length:
-            yield "", state
-        return
-    pairs = "au" if state == USER else "ua"
-    own = (pairs * length)[:length]
-    yield own, _AFTER[own[-1]]
-    if state == START:
-        own = "s" + own[:-1]
+    if not length:
+        yield "", state
+    elif length > 0:
+        own = (("au" if state == USER else "ua") * length)[:length]
         yield own, _AFTER[own[-1]]
+        if state == START and system:
+            own = "s" + own[:-1]
+            yield own, _AFTER[own[-1]]
 
 
 def _aligned(turns: str, target: str, incumbent: int | None) -> tuple[int, str] | None:
@@ -97,16 +97,22 @@ def _aligned(turns: str, target: str, incumbent: int | None) -> tuple[int, str]
 
 
 @lru_cache(maxsize=1 << 16)
-def _block(turns: str, state: int) -> dict[int, tuple[int, str]]:
-    """The cheapest way through some turns from a state to each other one."""
+def _block(turns: str, state: int, last: bool) -> dict[int, tuple[int, str]]:
+    """The cheapest way through some turns from a state to each other one.
+
+    If they are the last turns, only the cheapest of all complete endings is given.
+    """
     best: dict[int, tuple[int, str]] = {}
-    distance = 0
+    distance, system = 0, "s" in turns.lower()
     # Targets as long as the turns come first; their cost limits which others can still win.
-    while distance <= len(turns) or INSERT * distance <= max(cost for cost, _ in best.values()):
+    while not best or INSERT * distance <= max(cost for cost, _ in best.values()) or not last and distance <= len(turns):
         for length in {len(turns) - distance, len(turns) + distance}:
-            for target, end in _targets(state, length):
+            for target, end in _targets(state, length, system):
+                if last and end in (SYSTEM, USER):
+                    continue
+                end = ASSISTANT if last else end
                 found = _aligned(turns, target, best[end][0] if end in best else None)
-                if found is not None:
+                if found:
                     best[end] = min(best.get(end, found), found)
         distance += 1
     return best
@@ -119,16 +125,17 @@ def cheapest_edits(turns: str) -> tuple[int, str]:
     """
     paths, settled = {START: (0, "")}, []
     for first in range(0, max(1, len(turns)), BLOCK):
+        last = first + BLOCK >= len(turns)
         ahead: dict[int, tuple[int, str]] = {}
         for state, (cost, audit) in paths.items():
-            for end, (more, letters) in _block(turns[first:first + BLOCK], state).items():
+            for end, (more, letters) in _block(turns[first:first + BLOCK], state, last).items():
                 path = cost + more, audit + letters
                 ahead[end] = min(ahead.get(end, path), path)
         # What all paths begin with is settled, so long conversations don't copy long audits.
         common = commonprefix([audit for _, audit in ahead.values()])
         settled.append(common)
         paths = {end: (cost, audit[len(common):]) for end, (cost, audit) in ahead.items()}
-    cost, audit = min(paths[end] for end in (START, ASSISTANT) if end in paths)
+    cost, audit = min(paths.values())
     return cost, "".join(settled) + audit
 
 
