@@ -3,8 +3,9 @@
 Tables live as Parquet folders under a warehouse folder, one per table.  A
 job never overwrites the folder it reads: each refresh writes a new version
 folder `<table>/v=<n>` and readers take the highest complete version (a
-`_SUCCESS` marker is written last by Spark).  Re-running a job after a stop
-writes the same content again.
+`_SUCCESS` marker is written last by Spark).  A version of a staging table holds only
+the days that changed (see `day_tables`).  Re-running a job after a stop writes the same
+content again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import staging as S
+from paddock.plans.day_tables import DayTable, versions
 from paddock.plans.warehouse import Warehouse
 
 
@@ -23,34 +25,16 @@ class SchemaChanged(ValueError):
     """The staged rows no longer have the target table's columns and types."""
 
 
-def _versions(spark: SparkSession, path: str):
-    """Complete version numbers under a table folder, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def read_latest(spark: SparkSession, path: str):
     """The newest complete version of a table folder, or None when there is none."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(path, f"v={versions[-1]}"))
+    found = versions(spark, path)
+    return spark.read.parquet(os.path.join(path, f"v={found[-1]}")) if found else None
 
 
 def write_version(df: DataFrame, path: str) -> str:
     """Write `df` as the next version of the table folder and return its path."""
-    versions = _versions(df.sparkSession, path)
-    target = os.path.join(path, f"v={(versions[-1] + 1) if versions else 0}")
+    found = versions(df.sparkSession, path)
+    target = os.path.join(path, f"v={found[-1] + 1 if found else 0}")
     df.write.mode("overwrite").parquet(target)
     return target
 
@@ -60,44 +44,41 @@ def _same_schema(a: DataFrame, b: DataFrame) -> bool:
         [(f.name, f.dataType) for f in b.schema.fields]
 
 
-def incremental_refresh(raw: DataFrame, item_type: str, target: DataFrame | None,
-                        lookback: dt.timedelta = dt.timedelta(0),
-                        by_load: bool = False) -> DataFrame:
-    """The staging table of `item_type` brought up to date from the envelope.
+def new_rows(raw: DataFrame, table: DayTable, lookback: dt.timedelta, by_load: bool) -> DataFrame:
+    """The envelope rows that a staging table may lack.
 
-    Only envelope rows created after the target's high-water mark (its latest
-    `scraped_dt`, minus `lookback`) are staged; they replace target rows with
-    the same `data_hash`.  An empty or absent target loads everything.  The
-    high-water mark is one scalar and becomes a literal filter, so the scan
-    skips files and row groups below it.  With `by_load`, rows whose `id` is above
-    the target's largest are staged too: every load numbers its rows above all
-    stored ones, so items created early but loaded late are not missed.
+    Those are rows created after the table's high-water mark (its latest `scraped_dt`,
+    minus `lookback`), or all for an empty table.  The mark is one value, read from the
+    table's newest day, and becomes a literal filter, so the scan skips files and row
+    groups below it.  With `by_load`, rows whose `id` is above the table's largest count
+    too: every load numbers its rows above all stored ones, so items created early but
+    loaded late are not missed.  The largest `id` is looked for in what was written last; should it lie elsewhere,
+    some rows are only staged again.
     """
-    stage = S.STAGERS[item_type]
-    mark = None
-    if target is not None:
-        mark = target.agg(F.max("scraped_dt")).first()[0]
-    rows = raw
-    if mark is not None:
-        new = F.col("created_at") > F.lit(mark - lookback)
-        if by_load:
-            new = new | (F.col("id") > F.lit(target.agg(F.max("id")).first()[0]))
-        rows = raw.where(new)
-    delta = stage(rows)
-    if target is None:
-        return delta
-    if not _same_schema(delta, target):
-        raise SchemaChanged(f"staged {item_type} rows do not match the target table's schema")
-    kept = target.join(delta.select("data_hash"), "data_hash", "left_anti").select(*target.columns)
-    return kept.unionByName(delta)
+    mark = table.newest("scraped_dt")
+    if mark is None:
+        return raw
+    new = F.col("created_at") > F.lit(mark - lookback)
+    if by_load:
+        new = new | (F.col("id") > F.lit(table.last_written("id")))
+    return raw.where(new)
 
 
 def refresh_table(spark: SparkSession, raw: DataFrame, item_type: str, table_path: str,
                   lookback: dt.timedelta = dt.timedelta(0), by_load: bool = False) -> DataFrame:
-    """Refresh one stored staging table; returns the new version as written."""
-    target = read_latest(spark, table_path)
-    out = write_version(incremental_refresh(raw, item_type, target, lookback, by_load), table_path)
-    return spark.read.parquet(out)
+    """Bring one stored staging table up to date from the envelope and return it.
+
+    New rows replace stored ones with the same `data_hash`.  The envelope holds a hash
+    once, with the time it was created, so both lie on the same day; days without new
+    rows are neither read nor written.
+    """
+    table = DayTable(spark, table_path)
+    delta = S.STAGERS[item_type](new_rows(raw, table, lookback, by_load))
+    stored = table.read()
+    if stored is not None and not _same_schema(delta, stored):
+        raise SchemaChanged(f"staged {item_type} rows do not match the target table's schema")
+    table.upsert(delta, "data_hash")
+    return table.read() if table.folders else delta
 
 
 def refresh_staging(spark: SparkSession, raw: DataFrame, warehouse_path: str,

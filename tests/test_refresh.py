@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from paddock.operators import staging as S
 from paddock.plans import refresh as RF
+from paddock.plans.day_tables import DayTable
 from paddock.sources import tables as T
 
 
@@ -17,7 +18,7 @@ from paddock.sources import tables as T
 def test_incremental_equals_full(spark, data_dir, tmp_path, cut):
     raw = T.envelope(spark, f"{data_dir}/odd")
     table = str(tmp_path / "stg_race_cards")
-    RF.write_version(S.stage_race_cards(raw.where(F.col("created_at") < F.lit(cut))), table)
+    DayTable(spark, table).write(S.stage_race_cards(raw.where(F.col("created_at") < F.lit(cut))))
     got = RF.refresh_table(spark, raw, "race_card", table)
     want = S.stage_race_cards(raw)
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
@@ -27,10 +28,46 @@ def test_incremental_equals_full(spark, data_dir, tmp_path, cut):
     assert again.count() == want.count()
 
 
+def test_a_small_load_touches_only_its_days(spark, data_dir, tmp_path):
+    """Days without new rows keep their files; the table equals a full rebuild."""
+    raw, table = T.envelope(spark, f"{data_dir}/sf0.01"), str(tmp_path / "stg_race_results")
+    late = F.col("id") % 50 == 0           # a load that holds a few old items and all of the last days
+    last = F.col("created_at") > F.lit(dt.datetime(2025, 12, 20))
+    RF.refresh_table(spark, raw.where(~late & ~last).withColumn("id", F.lit(0).cast("long")), "race_result", table)
+    before = DayTable(spark, table).folders
+    got = RF.refresh_table(spark, raw, "race_result", table, by_load=True).drop("id")
+    after = DayTable(spark, table).folders
+    # All ids were above the stored ones, so every day was staged again.
+    assert set(before) <= set(after) and not set(before.values()) & set(after.values())
+    want = S.stage_race_results(raw).drop("id")
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])[0]
+
+    few = raw.where(late | last).withColumn("id", F.col("id") + 1_000_000)
+    RF.refresh_table(spark, few.unionByName(raw), "race_result", table, by_load=True)
+    touched = {r.day for r in S.stage_race_results(few).select(F.date_format("scraped_dt", "yyyy-MM-dd").alias("day")).collect()}
+    final = DayTable(spark, table).folders
+    assert {day for day in final if final[day] != after.get(day)} == touched and 0 < len(touched) < len(final) / 2
+    assert DayTable(spark, table).read().count() == want.count()
+
+
+def test_a_write_that_stopped_is_not_seen(spark, tmp_path):
+    """A version without its completion mark is ignored, then replaced."""
+    rows = spark.sql("select 'a' as data_hash, timestamp_ntz'2025-01-01 10:00:00' as scraped_dt, 1L as id")
+    table = DayTable(spark, str(tmp_path))
+    assert table.read() is None and table.newest("id") is None
+    table.upsert(rows, "data_hash")
+    rows.withColumn("id", F.lit(9)).write.parquet(str(tmp_path / "v=1" / "day=2025-01-01"))    # no mark in v=1
+    table = DayTable(spark, str(tmp_path))
+    assert table.read().first().id == 1
+    table.upsert(rows.withColumn("id", F.lit(2).cast("long")), "data_hash")
+    table.upsert(rows.where("false"), "data_hash")
+    assert [r.id for r in DayTable(spark, str(tmp_path)).read().collect()] == [2]
+
+
 def test_schema_change_fails(spark, data_dir, tmp_path):
     raw = T.envelope(spark, f"{data_dir}/sf0.001")
     table = str(tmp_path / "stg_race_entries")
-    RF.write_version(S.stage_race_entries(raw).drop("odds_decimal"), table)
+    DayTable(spark, table).write(S.stage_race_entries(raw).drop("odds_decimal"))
     with pytest.raises(RF.SchemaChanged):
         RF.refresh_table(spark, raw, "race_entry", table)
 
