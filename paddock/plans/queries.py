@@ -689,16 +689,14 @@ def stream_crawl_rates(spark, root, lateness: str = "1 hour"):
 
 
 def stream_alerts(spark, root):
-    """Run the alert-state stream over the metric samples; the transitions emitted."""
-    from paddock.operators.metrics import ntz_from_micros
+    """Stream the samples of both metric tables and read the alert states they lead to."""
+    from paddock.streaming import alerts as A
     from paddock.streaming import jobs as J
     out = J.scratch_folder(spark, "stream-alerts")
-    samples = J.read_items_stream(spark, f"{root.rstrip('/')}/metric_samples.parquet")
-    _await(J.stream_alerts(samples, f"{out}/sink", f"{out}/checkpoint"))
-    df = spark.read.parquet(f"{out}/sink")
-    return df.select("rule", F.map_from_entries("skey").alias("labels"), "state",
-                     ntz_from_micros("since_us").alias("since"),
-                     ntz_from_micros("at_us").alias("at"))
+    samples = [J.read_items_stream(spark, f"{root.rstrip('/')}/{name}.parquet")
+               for name in ("metric_samples", "exporter_samples")]
+    _await(A.stream_alerts(samples[0].unionByName(samples[1]), f"{out}/states", f"{out}/checkpoint"))
+    return A.streamed_alerts(spark, f"{out}/states")
 
 
 def export_items_feed(spark, root, item_type: str = "race_entry", fmt: str = "jsonl"):

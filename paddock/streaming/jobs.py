@@ -1,4 +1,4 @@
-"""Structured Streaming forms of ingest, staging, crawl rates and alerts.
+"""Structured Streaming forms of ingest, staging and crawl rates; `alerts` holds those of alerts.
 
 Every stream is checkpointed, so a stopped query restarts where it left off.
 Sinks written from `foreachBatch` put each micro-batch in its own
@@ -10,16 +10,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import partial
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paddock.operators import staging as S
-from paddock.operators.metrics import epoch_micros, ntz_from_micros, request_latency, series_key
+from paddock.operators.metrics import epoch_micros, ntz_from_micros, request_latency
 from paddock.session import checkpoint_dir
 from paddock.sources.ingest import first_delivery, fingerprint_items, route_items
 
@@ -213,102 +210,3 @@ def streamed_rates(spark: SparkSession, out_root: str) -> DataFrame:
     counts = counts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     exchanges = spark.read.parquet(os.path.join(out_root, "exchanges"))
     return combine_rates(counts, rate_latency(latency_pairs(exchanges)))
-
-
-# ------------------------------------------------------------------ alerts
-
-# Gauge rules evaluated as samples stream in: rule, metric, label filter,
-# comparison, threshold, seconds the condition must hold before firing.
-STREAM_RULES = [
-    ("ScrapySpiderDown", "up", ("job", "scrapy"), "==", 0.0, 300),
-    ("PostgreSQLDown", "up", ("job", "postgres"), "==", 0.0, 120),
-    ("RedisDown", "up", ("job", "redis"), "==", 0.0, 120),
-    ("ServiceDown", "up", None, "==", 0.0, 120),
-    ("HighCPUUsage", "node_cpu_busy_ratio", None, ">", 0.85, 300),
-    ("HighMemoryUsage", "node_memory_used_ratio", None, ">", 0.9, 300),
-    ("LowDiskSpace", "node_filesystem_used_ratio", None, ">", 0.85, 300),
-    ("RedisConnectionsHigh", "redis_connected_clients", None, ">", 100.0, 300),
-    ("DataQualityLow", "scrapy_data_quality_score", None, "between", 0.8, 600),
-]
-
-ALERT_STATE_SCHEMA = "pending_since long, last_ts long, fired boolean"
-ALERT_OUT_SCHEMA = ("rule string, skey array<struct<key:string,value:string>>, state string, "
-                    "since_us long, at_us long")
-
-
-def rule_signals(samples: DataFrame, rules=STREAM_RULES) -> DataFrame:
-    """(rule, for_seconds, skey, t_us, event_ts, holds) per sample and matching rule.
-
-    `t_us` is the sample time in epoch microseconds (UTC); `event_ts` is the
-    same instant as a timestamp, for the watermark.
-    """
-    parts = []
-    for name, metric, label, op, thr, hold in rules:
-        s = samples.where(F.col("metric") == metric)
-        if label:
-            s = s.where(F.col("labels")[label[0]] == label[1])
-        v = F.col("value")
-        holds = {"==": v == thr, ">": v > thr, "between": (v > 0) & (v < thr)}[op]
-        parts.append(s.select(F.lit(name).alias("rule"), F.lit(hold).alias("for_seconds"),
-                              series_key().alias("skey"),
-                              epoch_micros("ts").alias("t_us"),
-                              F.timestamp_micros(epoch_micros("ts")).alias("event_ts"),
-                              F.coalesce(holds, F.lit(False)).alias("holds")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _alert_step(expiry_seconds, key, frames, state):
-    """Advance one rule-and-series state over a batch of samples, in time order."""
-    rule, skey = key
-    if state.hasTimedOut:
-        pending, _, fired = state.get
-        state.remove()
-        if pending is not None:
-            yield pd.DataFrame([{"rule": rule, "skey": skey, "state": "expired",
-                                 "since_us": pending, "at_us": pending}])
-        return
-    pending, last, fired = state.get if state.exists else (None, None, False)
-    rows = []
-    df = pd.concat([f for f in frames if len(f)]).sort_values("t_us")
-    for t, holds, hold_for in zip(df["t_us"], df["holds"], df["for_seconds"]):
-        t = int(t)
-        if holds:
-            if pending is None:
-                pending, fired = t, False
-                rows.append(("pending", pending, t))
-            if not fired and t - pending >= int(hold_for) * 1_000_000:
-                fired = True
-                rows.append(("firing", pending, t))
-        elif pending is not None:
-            rows.append(("resolved", pending, t))
-            pending, fired = None, False
-        last = t
-    state.update((pending, last, fired))
-    state.setTimeoutTimestamp(int(last // 1000) + expiry_seconds * 1000)
-    if rows:
-        yield pd.DataFrame([{"rule": rule, "skey": skey, "state": s, "since_us": p, "at_us": a}
-                            for s, p, a in rows])
-
-
-def alert_states(samples: DataFrame, lateness: str = "10 minutes", expiry_seconds: int = 3600) -> DataFrame:
-    """Alert transitions (pending, firing, resolved, expired) per rule and series.
-
-    An alert whose series has sent nothing for `expiry_seconds` expires, which keeps the
-    state of series that ended from piling up.
-    """
-    sig = rule_signals(samples).withWatermark("event_ts", lateness)
-    return sig.groupBy("rule", "skey").applyInPandasWithState(
-        partial(_alert_step, expiry_seconds), ALERT_OUT_SCHEMA, ALERT_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def stream_alerts(samples: DataFrame, out_path: str, checkpoint: str,
-                  trigger_available_now: bool = True):
-    w = (alert_states(samples).writeStream.format("parquet").outputMode("append")
-         .option("path", out_path).option("checkpointLocation", checkpoint))
-    if trigger_available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()

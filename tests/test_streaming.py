@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from compare import same_rows
 from paddock.operators import staging as S
+from paddock.operators.metrics import evaluate_alerts
 from paddock.sources import ingest as I
 from paddock.sources import tables as T
+from paddock.streaming import alerts as A
 from paddock.streaming import jobs as J
 
 
@@ -75,19 +77,51 @@ def test_rates_stream_equals_batch(spark, small, tmp_path):
     assert ok, why
 
 
-def test_alert_stream_across_files(spark, tmp_path):
-    # made-up `up` gauge of one service: down from 60 s to 240 s, then up again
-    start = dt.datetime(2024, 1, 1)
-    rows = [(start + dt.timedelta(seconds=s), "up", {"job": "web"}, 0.0 if 60 <= s <= 240 else 1.0)
-            for s in range(0, 301, 15)]
-    src = str(tmp_path / "samples")
-    for part in (rows[:8], rows[8:]):       # the outage spans both files
-        spark.createDataFrame(part, "ts timestamp_ntz, metric string, labels map<string,string>, value double") \
-            .coalesce(1).write.mode("append").parquet(src)
-        stream = J.read_items_stream(spark, src, max_files=1)
-        J.stream_alerts(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
-    origin = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
-    got = [(r.rule, r.state, r.since_us // 1_000_000 - origin, r.at_us // 1_000_000 - origin)
-           for r in spark.read.parquet(str(tmp_path / "out")).orderBy("at_us").collect()]
-    assert got == [("ServiceDown", "pending", 60, 60), ("ServiceDown", "firing", 60, 180),
-                   ("ServiceDown", "resolved", 60, 255)]
+SAMPLES = "ts timestamp_ntz, metric string, labels map<string,string>, value double"
+
+
+def _stream_alerts(spark, parts, folder):
+    """Stream some tables of samples one after the other, each with a stream of its own."""
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(str(folder / "samples"))
+        stream = J.read_items_stream(spark, str(folder / "samples"), max_files=1)
+        A.stream_alerts(stream, str(folder / "states"), str(folder / "checkpoint")).awaitTermination()
+    return sorted(map(str, A.streamed_alerts(spark, str(folder / "states")).collect()))
+
+
+def test_alert_stream_equals_batch(spark, small, tmp_path):
+    """All rules over both sample tables, cut in time, and cut at random so that samples come late."""
+    samples = T.metric_samples(spark, small).unionByName(T.exporter_samples(spark, small)).cache()
+    want = sorted(map(str, evaluate_alerts(samples).collect()))
+    middle = samples.agg(F.expr("percentile_approx(unix_micros(cast(ts as timestamp)), 0.5)")).first()[0]
+    early = F.unix_micros(F.col("ts").cast("timestamp")) < middle
+    assert _stream_alerts(spark, [samples.where(early), samples.where(~early)], tmp_path / "time") == want
+    mixed = F.pmod(F.xxhash64("ts", "value"), F.lit(2)) == 0
+    assert _stream_alerts(spark, [samples.where(mixed), samples.where(~mixed)], tmp_path / "mixed") == want
+    assert want
+
+
+def test_alerts_end_at_gaps(spark, tmp_path):
+    # made-up `up` gauge of a cache: down twice for two samples, with nothing between
+    start = dt.datetime(2024, 1, 1, 0, 50)
+    rows = [(start + dt.timedelta(seconds=s), "up", {"job": "redis"}, 0.0) for s in (0, 15, 1500, 1515)]
+    _stream_alerts(spark, [spark.createDataFrame(rows[:2], SAMPLES), spark.createDataFrame(rows[2:], SAMPLES)], tmp_path)
+    alerts = A.streamed_alerts(spark, str(tmp_path / "states"))
+    got = sorted((r.rule, r.state, (r.start - start).seconds, (r.end - start).seconds)
+                 for r in alerts.where("rule <> 'NoDataToday'").collect())
+    assert got == [(rule, "pending", s, s + 15) for rule in ("RedisDown", "ServiceDown") for s in (0, 1500)]
+
+
+def test_a_late_sample_mends_an_alert(spark, tmp_path):
+    # made-up `up` gauge: a late sample shows that the outage across the hour had a break
+    start = dt.datetime(2024, 1, 1, 0, 58)
+    rows = [(start + dt.timedelta(seconds=s), "up", {"job": "web"}, float(s > 240)) for s in range(0, 301, 15)]
+    late = [(start + dt.timedelta(seconds=151), "up", {"job": "web"}, 1.0)]
+
+    def outages(parts, folder):
+        _stream_alerts(spark, [spark.createDataFrame(p, SAMPLES) for p in parts], folder)
+        alerts = A.streamed_alerts(spark, str(folder / "states")).where("rule = 'ServiceDown'")
+        return sorted((r.state, (r.start - start).seconds, (r.end - start).seconds) for r in alerts.collect())
+
+    assert outages([rows[:8], rows[8:]], tmp_path / "whole") == [("firing", 120, 240), ("pending", 0, 105)]
+    assert outages([rows, late], tmp_path / "mended") == [("firing", 120, 135), ("pending", 0, 105), ("pending", 165, 240)]
