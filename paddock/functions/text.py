@@ -84,6 +84,10 @@ REFERENCE_PATTERNS = {
     "breeder": r"(breeder|bred by)",
 }
 
+# What articles call the people whose names they give.
+TRAINER_ROLES = ["trainer", "trained by"]
+JOCKEY_ROLES = ["jockey", "ridden by", "rider"]
+
 HORSE_KEYWORDS = ["horse", "colt", "filly", "mare", "gelding"]
 
 
@@ -143,6 +147,11 @@ def flag(c, pattern) -> Column:
     return F.coalesce(_c(c).rlike(pattern).cast("int"), F.lit(0))
 
 
+def names_person_as(c, roles) -> Column:
+    """1 where one of `roles` (in any case, as a word's start) stands before two capitalised names."""
+    return flag(c, rf"(?<![\p{{L}}\p{{Nd}}_])(?i:{'|'.join(roles)}) [A-Z][a-z]+ [A-Z][a-z]")
+
+
 def horse_names(c, keywords=HORSE_KEYWORDS) -> Column:
     """Up to three capitalised words after the last horse keyword, joined by `, `.
 

@@ -29,8 +29,9 @@ def _ratio(num: Column, den: Column, scale: int) -> Column:
 def news_sentiment(news: DataFrame, min_words: int = 10, max_words: int = 10000) -> DataFrame:
     """The news fact with sentiment scores, labels and text metrics added.
 
-    Built in three projections (cleaned text and metrics, term counts,
-    scores) so the cleaned text is computed once per article.
+    Built in projections (cleaned text and metrics, term counts, scores) so the cleaned
+    text is computed once per article.  Every article also says whether it names a
+    trainer or a jockey (0 or 1).
     """
     content = F.col("content")
     t = F.trim(content)
@@ -39,7 +40,11 @@ def news_sentiment(news: DataFrame, min_words: int = 10, max_words: int = 10000)
         "_chars": F.length(t),
         "_sentences": X.sentence_count(content),
         "_blank": content.isNull() | (t == ""),
-        "_clean": F.lower(X.clean_text(content)),
+        "_cased": X.clean_text(content),
+    }).withColumns({
+        "has_trainer_mention": X.names_person_as("_cased", X.TRAINER_ROLES),
+        "has_jockey_mention": X.names_person_as("_cased", X.JOCKEY_ROLES),
+        "_clean": F.lower("_cased"),
     })
     cleaned = F.col("_clean")
     step2 = step1.withColumns({
@@ -86,7 +91,7 @@ def news_sentiment(news: DataFrame, min_words: int = 10, max_words: int = 10000)
                                   .cast("decimal(10,3)")),
         "is_quality_content": g(F.lit(True)),
     })
-    return step3.drop("_words", "_chars", "_sentences", "_blank", "_clean", "_p", "_n", "_rp",
+    return step3.drop("_words", "_chars", "_sentences", "_blank", "_cased", "_clean", "_p", "_n", "_rp",
                       "_rn", "_major", "_terms")
 
 
@@ -177,7 +182,23 @@ def _pct(c: str) -> Column:
         .cast("decimal(10,2)")
 
 
-def _gated(entities: DataFrame) -> DataFrame:
+# Means of the daily mart over the articles of a group: what is added up, and the places kept.
+COVERAGE_MEANS = {
+    "avg_racing_terms_per_article": ("racing_terms_count", 1),
+    "pct_with_trainer_mention": ("has_trainer_mention", 3),
+    "pct_with_jockey_mention": ("has_jockey_mention", 3),
+    "pct_with_track_mention": ("has_major_track_mention", 3),
+    "avg_sentiment_confidence": ("sentiment_confidence", 3),
+}
+
+
+def exact_mean(total: Column, count: Column, places: int) -> Column:
+    """A mean of exact numbers, halves rounded away from zero."""
+    return F.round(total.cast("decimal(20,3)") / count.cast("decimal(10,0)"), places).cast(f"decimal(10,{places})")
+
+
+def dated_articles(entities: DataFrame) -> DataFrame:
+    """The articles that count in the marts: dated ones whose text is not too poor."""
     return entities.where(F.col("published_date").isNotNull()
                           & (F.col("text_quality_score") > 0.3))
 
@@ -188,7 +209,7 @@ def sentiment_daily_trends(entities: DataFrame) -> DataFrame:
     The seven-row mean and the momentum use the unrounded daily mean, ordered
     by date and then category (NULLs last) within source and track.
     """
-    daily = (_gated(entities)
+    daily = (dated_articles(entities)
              .groupBy(F.to_date("published_date").alias("trend_date"), "news_source",
                       F.col("extracted_track_name").alias("track_name"), "category")
              .agg(*_label_counts(),
@@ -197,6 +218,7 @@ def sentiment_daily_trends(entities: DataFrame) -> DataFrame:
                   F.avg("racing_sentiment_score").alias("_racing"),
                   F.avg("word_count").alias("_words"),
                   F.avg("text_quality_score").alias("_quality"),
+                  *[F.sum(column).alias(f"_{name}") for name, (column, _) in COVERAGE_MEANS.items()],
                   F.stddev_samp(F.col("overall_sentiment_score").cast("double"))
                   .alias("_volatility")))
     w = Window.partitionBy("news_source", "track_name").orderBy(
@@ -225,6 +247,8 @@ def sentiment_daily_trends(entities: DataFrame) -> DataFrame:
         .alias("sentiment_7day_avg"),
         F.when(F.col("_avg") > prev, "improving").when(F.col("_avg") < prev, "declining")
         .otherwise("stable").alias("sentiment_momentum"),
+        *[exact_mean(F.col(f"_{name}"), F.col("total_articles"), places).alias(name)
+          for name, (_, places) in COVERAGE_MEANS.items()],
     )
     return out.orderBy(F.col("trend_date").desc(), F.col("total_articles").desc())
 
@@ -241,7 +265,7 @@ def track_sentiment_summary(entities: DataFrame, as_of=None) -> DataFrame:
     since30 = F.date_sub(today, 30).cast("timestamp_ntz")
     since7 = F.date_sub(today, 7).cast("timestamp_ntz")
     score = F.col("overall_sentiment_score")
-    base = (_gated(entities)
+    base = (dated_articles(entities)
             .where(F.col("extracted_track_name").isNotNull() & (ts >= since_year))
             .groupBy(F.col("extracted_track_name").alias("track_name"),
                      F.col("extracted_track_key").alias("track_key"))

@@ -84,15 +84,23 @@ class DayTable:
          .write.partitionBy("day").mode("overwrite").parquet(target))
         self._load()
 
-    def upsert(self, delta: DataFrame, key: str) -> None:
-        """Add the rows of `delta`; those stored on the same day with an equal `key` go.
+    def update(self, delta: DataFrame, combine) -> None:
+        """Replace the days that `delta` has rows for by `combine(stored rows or None, delta)`.
 
-        A key must not move to another day.  Only days that `delta` has rows for are read
-        and written.  Repeating an upsert changes nothing.
+        Other days are neither read nor written.
         """
         days = {r.day for r in delta.select(day_of(F.col(self.time)).alias("day")).distinct().collect()}   # one row a day
-        stored = self.read(days)
-        if stored is not None:
-            delta = stored.join(delta.select(key), key, "left_anti").select(*delta.columns).unionByName(delta)
         if days:
-            self.write(delta)
+            self.write(combine(self.read(days), delta))
+
+    def upsert(self, delta: DataFrame, key: str) -> None:
+        """Add the rows of `delta`; those stored on the same day with an equal `key` go.
+
+        A key must not move to another day.  Repeating an upsert changes nothing.
+        """
+        def combine(stored, delta):
+            if stored is None:
+                return delta
+            return stored.join(delta.select(key), key, "left_anti").select(*delta.columns).unionByName(delta)
+
+        self.update(delta, combine)

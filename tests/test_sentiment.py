@@ -1,18 +1,22 @@
 """Sentiment per day and per track, worked out by hand for articles made up for the test."""
 
 import datetime as dt
+from decimal import Decimal
 
 from paddock.operators import text as X
 
 ARTICLE = ("published_date timestamp_ntz, news_source string, extracted_track_name string, extracted_track_key string, "
            "category string, overall_sentiment_score double, basic_sentiment_score double, "
-           "racing_sentiment_score double, word_count int, text_quality_score double, overall_sentiment_label string")
+           "racing_sentiment_score double, word_count int, text_quality_score double, overall_sentiment_label string, "
+           "racing_terms_count int, has_trainer_mention int, has_jockey_mention int, has_major_track_mention int, "
+           "sentiment_confidence decimal(10,3)")
 
 
 def _articles(spark, rows):
     return spark.createDataFrame(
         [(dt.datetime(2025, 12, day, 9), "s", track, track.lower(), None, score, score / 2, score * 2, 100, quality,
-          "positive" if score > 0 else "negative") for day, track, score, quality in rows], ARTICLE)
+          "positive" if score > 0 else "negative", 3 if score > 0 else 0, int(score > 0), 0, 1, Decimal("0.125"))
+         for day, track, score, quality in rows], ARTICLE)
 
 
 def test_daily_trends(spark):
@@ -24,6 +28,7 @@ def test_daily_trends(spark):
         == [0.2, 0.1, 0.4, 50.0, 50.0, 0.0, 0.8, 0.4243]
     assert (second.total_articles, float(second.sentiment_7day_avg), second.sentiment_momentum,
             second.sentiment_volatility) == (1, 0.15, "declining", None)
+    assert [str(first[c]) for c in X.COVERAGE_MEANS] == ["1.5", "0.500", "0.000", "1.000", "0.125"]
     assert (first.sentiment_momentum, first.sentiment_intensity, first.content_quality_tier) \
         == ("stable", "positive", "high_quality")
 
