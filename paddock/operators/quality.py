@@ -145,13 +145,14 @@ def not_null_proportion(df: DataFrame, col: str, at_least: float, at_most: float
 
 
 def recency(df: DataFrame, col: str, group_by=(), as_of=None,
-            interval: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
-    """Groups whose newest `col` is before `as_of - interval`."""
+            interval: dt.timedelta = dt.timedelta(days=1), ignore_time: bool = False) -> DataFrame:
+    """Groups whose newest `col` is before `as_of - interval`; with `ignore_time` by their dates."""
     limit = as_of_ts(as_of) - F.make_dt_interval(F.lit(interval.days), F.lit(0), F.lit(0),
                                                   F.lit(interval.seconds))
     g = df.groupBy(*group_by) if group_by else df.groupBy()
-    return g.agg(F.max(col).alias("newest")).where(
-        F.col("newest").isNull() | (F.col("newest") < limit))
+    newest = F.col("newest")
+    late = F.to_date(newest) < F.to_date(limit) if ignore_time else newest < limit
+    return g.agg(F.max(col).alias("newest")).where(newest.isNull() | late)
 
 
 def next_in_order(df: DataFrame, partition_by, order_by, value: str,
@@ -179,25 +180,36 @@ def next_in_order(df: DataFrame, partition_by, order_by, value: str,
 
 
 def mutually_exclusive_ranges(df: DataFrame, lo: str, hi: str, partition_by, order_by=None,
-                              allow_overlap_at_edge: bool = True) -> DataFrame:
-    """Rows whose range is inverted or runs past the start of the next range.
+                              gaps: str = "allowed", zero_length: bool = True) -> DataFrame:
+    """Rows whose range is inverted or does not fit with the start of the next range.
 
-    Adds `reason` (`inverted` or `overlap`); gaps and zero-length ranges pass.
+    Adds `reason`: `inverted`; `overlap`, if the range runs past the next start, or meets it
+    where gaps are `required`; `gap`, if it ends before the next start and gaps are
+    `not_allowed`; `zero_length`, unless such ranges pass.
     The next range is found within day buckets of the range start, so one
     busy partition key never lands whole in a single task.
     """
+    if gaps not in ("allowed", "not_allowed", "required"):
+        raise ValueError(f"gaps must be allowed, not_allowed or required, not {gaps!r}")
     order = order_by or [lo]
-    df = next_in_order(df, partition_by, order, lo, F.to_date(F.col(lo)))
-    df = df.withColumnRenamed("_next", "_next_lo")
-    inverted = df.where(F.col(hi) < F.col(lo)).withColumn("reason", F.lit("inverted"))
-    cmp = (F.col(hi) > F.col("_next_lo")) if allow_overlap_at_edge else (F.col(hi) >= F.col("_next_lo"))
-    overlap = df.where(cmp).withColumn("reason", F.lit("overlap"))
-    return inverted.unionByName(overlap).drop("_next_lo")
+    start, end, following = F.col(lo), F.col(hi), F.col("_next")
+    found = [F.when(end < start, "inverted"),
+             F.when((end >= following) if gaps == "required" else (end > following), "overlap")]
+    if gaps == "not_allowed":
+        found.append(F.when(end < following, "gap"))
+    if not zero_length:
+        found.append(F.when(end == start, "zero_length"))
+    df = next_in_order(df, partition_by, order, lo, F.to_date(start))
+    return df.withColumn("reason", F.explode(F.array_compact(F.array(*found)))).drop("_next")
 
 
-def sequential_values(df: DataFrame, col: str, group_by, interval: int = 1) -> DataFrame:
-    """Rows (not first in group) whose value is not the previous value plus `interval`."""
+def sequential_values(df: DataFrame, col: str, group_by, interval: int = 1, unit: str | None = None) -> DataFrame:
+    """Rows (not first in group) whose value is not the previous value plus `interval`.
+
+    For times, `unit` names what the interval counts: HOUR, DAY, MONTH and so on.
+    """
     w = Window.partitionBy(*group_by).orderBy(col)
+    previous = F.col("previous_value")
+    expected = previous + interval if unit is None else F.timestamp_add(unit, F.lit(interval), previous)
     return (df.withColumn("previous_value", F.lag(col).over(w))
-            .where(F.col("previous_value").isNotNull()
-                   & (F.col(col) != F.col("previous_value") + interval)))
+            .where(previous.isNotNull() & (F.col(col) != expected)))

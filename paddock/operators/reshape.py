@@ -48,14 +48,24 @@ def unpivot(df: DataFrame, exclude, cast_to: str = "string", remove=(), field_na
     return src.unpivot(exclude, values, field_name, value_name)
 
 
+def tables_like(names, pattern: str, exclude: str = "") -> list[str]:
+    """Names that match an SQL LIKE pattern in any case, without those that match `exclude`."""
+    def regex(like):
+        return re.compile("".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in like), re.I | re.S)
+    return [n for n in names if regex(pattern).fullmatch(n) and not regex(exclude).fullmatch(n)]
+
+
 def union_tables(tables: dict, source_column: str = "_source_relation", include=None,
-                 exclude=(), column_override=None) -> DataFrame:
+                 exclude=(), column_override=None, where: str | None = None) -> DataFrame:
     """Union over the superset of columns, with a column naming each row's table.
 
     A column's type is its type in the first table that has it; absent
-    columns are NULL of that type.
+    columns are NULL of that type.  `where` (SQL over a table's own columns) picks the
+    rows of each table; `include` may come from `tables_like`.
     """
     names = [n for n in tables if (include is None or n in include) and n not in exclude]
+    if where is not None:
+        tables = {n: tables[n].where(where) for n in names}
     types, order = {}, []
     for n in names:
         for f in tables[n].schema.fields:
@@ -84,15 +94,19 @@ def generate_series(spark, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
 
 
-def date_spine(df: DataFrame, start_col: Column, end_col: Column, name: str = "day") -> DataFrame:
-    """One row per day from `start_col` to `end_col`, end excluded.
+def date_spine(df: DataFrame, start_col: Column, end_col: Column, name: str = "day", unit: str = "day") -> DataFrame:
+    """One row per day, or other `unit` of time, from `start_col` to `end_col`, end excluded.
 
     The bounds are aggregates of `df` (e.g. min and max of a date column);
-    the days are generated by `sequence` on the executors.
+    the times are generated by `sequence` on the executors.  Units shorter than a day
+    give times, others what the bounds are.
     """
+    if unit in ("hour", "minute", "second"):
+        start_col, end_col = start_col.cast("timestamp_ntz"), end_col.cast("timestamp_ntz")
     bounds = df.agg(start_col.alias("_s"), end_col.alias("_e"))
     return (bounds.where(F.col("_s") < F.col("_e"))
-            .select(F.explode(F.sequence(F.col("_s"), F.date_sub(F.col("_e"), 1))).alias(name)))
+            .select(F.explode(F.sequence(F.col("_s"), F.col("_e"), F.expr(f"interval 1 {unit}"))).alias(name), "_e")
+            .where(F.col(name) < F.col("_e")).drop("_e"))
 
 
 def top_values(df: DataFrame, column: str, limit: int = 10) -> DataFrame:

@@ -619,6 +619,11 @@ def expand_pagination(spark, root):
     return X.expand_pagination(T.stored_pages(spark, root))
 
 
+def missing_listing_pages(spark, root):
+    from paddock.operators import extract as X
+    return X.missing_listing_pages(T.stored_pages(spark, root))
+
+
 def track_distances(spark, root):
     """Distances between the tracks that horses travelled between."""
     from paddock.operators import reports as R

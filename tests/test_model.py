@@ -139,6 +139,22 @@ def test_columns_to_rows_and_back_together(spark):
         "('left', 1, 5, None)", "('left', 2, 6, None)", "('right', 1, None, 'x')", "('right', 2, None, 'y')"]
 
 
+def test_tables_chosen_by_name_and_rows(spark):
+    tables = {n: spark.range(3) for n in ("stg_news", "STG_cards", "fct_news")}
+    assert H.tables_like(tables, "stg%") == ["stg_news", "STG_cards"] and H.tables_like(tables, "%news", "f__%") == ["stg_news"]
+    both = H.union_tables(tables, include=H.tables_like(tables, "stg%"), where="id > 0")
+    assert sorted(map(tuple, both.collect())) == [("STG_cards", 1), ("STG_cards", 2), ("stg_news", 1), ("stg_news", 2)]
+
+
+def test_spines_of_other_units(spark):
+    day = spark.sql("select date'2024-01-31' as a, date'2024-04-01' as b")
+    def spine(unit, end="b"):
+        return [r.t for r in H.date_spine(day, F.min("a"), F.max(end), "t", unit).orderBy("t").collect()]
+    assert spine("month") == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    assert spine("week")[:2] == [dt.date(2024, 1, 31), dt.date(2024, 2, 7)] and len(spine("day")) == 61
+    assert len(spine("hour")) == 61 * 24 and spine("day", "a") == []
+
+
 def test_arithmetic_with_missing_values(spark):
     rows = spark.createDataFrame([(1, 2), (None, 2), (3, None), (3, 0)], "a int, b int")
     got = rows.select(H.safe_add("a", "b"), H.safe_subtract("a", "b"), H.safe_divide(F.col("a"), F.col("b"))).collect()

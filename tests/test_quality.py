@@ -51,6 +51,32 @@ def test_ranges_and_sequences(spark):
     assert out == [("a", 4, 2)]
 
 
+def test_gaps_between_ranges(spark):
+    ranges = spark.createDataFrame([(1, 0, 2), (2, 2, 4), (3, 5, 5), (4, 6, 8)], "id int, a int, b int") \
+        .selectExpr("id", "'x' as g", *[f"timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, {c}) as {c}" for c in "ab"])
+
+    def reasons(**options):
+        return {(r.id, r.reason) for r in Q.mutually_exclusive_ranges(ranges, "a", "b", ["g"], **options).collect()}
+
+    assert reasons() == set()
+    assert reasons(gaps="required") == {(1, "overlap")}
+    assert reasons(gaps="not_allowed") == {(2, "gap"), (3, "gap")}
+    assert reasons(zero_length=False) == {(3, "zero_length")}
+
+
+def test_sequences_of_times(spark):
+    months = spark.createDataFrame([("a", dt.datetime(2024, m, 1)) for m in (1, 2, 4)], "g string, t timestamp_ntz")
+    assert [r.t.month for r in Q.sequential_values(months, "t", ["g"], unit="MONTH").collect()] == [4]
+    assert [r.t.month for r in Q.sequential_values(months, "t", ["g"], 2, "MONTH").collect()] == [2]
+
+
+def test_recency_by_date(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 12, 30, 9),)], "ts timestamp_ntz")
+    as_of = dt.datetime(2025, 12, 31, 12)
+    assert Q.recency(df, "ts", as_of=as_of).count() == 1
+    assert Q.recency(df, "ts", as_of=as_of, ignore_time=True).count() == 0
+
+
 def test_recency_and_proportion(spark):
     df = spark.createDataFrame([("x", dt.datetime(2025, 12, 31, 12)), ("y", dt.datetime(2025, 6, 1)),
                                 ("y", None)], "g string, ts timestamp_ntz")
