@@ -116,36 +116,68 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, lea
     return found.select(*[c for c in found.columns if c not in ("leaks", *names)], F.concat(*names).alias("leaks"))
 
 
+def _telling_seeds(runs: list[np.ndarray], sizes: list[int], coverage: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of `width` words to look for in documents, sorted, and the item of each.
+
+    Tiles that cover enough of an item hold some number of its runs at least.  So an item
+    can do without its most common runs, one less than that number, and will still be
+    found by another.  That way a phrase that many items share brings none of them up.
+    """
+    values, place, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    first, kept, owners = 0, [], []
+    for item, (own, size) in enumerate(zip(runs, sizes)):
+        covered = int(np.ceil(coverage * size - 1e-9))
+        held = max(1, covered - (width - 1) * (covered // width))
+        order = np.argsort(count[place[first:first + len(own)]], kind="stable")
+        kept.append(own[order[:max(1, len(own) - held + 1)]])
+        owners.append(np.full(len(kept[-1]), item))
+        first += len(own)
+    keys, owners = np.concatenate(kept), np.concatenate(owners)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], owners[order]
+
+
+def _most_covered(runs: np.ndarray, found: np.ndarray, size: int, width: int) -> float:
+    """The share of an item's words that lie in runs found in a document, which tiles can't exceed."""
+    edges = np.zeros(size + 1, dtype=np.int64)
+    at = np.flatnonzero(np.isin(runs, found))
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + width, -1)
+    return (np.cumsum(edges[:-1]) > 0).mean()
+
+
 def _search(name: str, ids: list[int], items: list[np.ndarray], coverage: float, least: int):
     # Seeds: runs of `least` words of every item, or the whole of a shorter one.
+    widths = [min(least, len(item)) for item in items]
+    runs = [RunningHash(item).runs(width) if width else item for item, width in zip(items, widths)]
     seeds = {}
-    for width in sorted({min(least, len(item)) for item in items if len(item)}):
-        runs = [(RunningHash(item).runs(width), i) for i, item in enumerate(items)
-                if min(least, len(item)) == width]
-        keys = np.concatenate([r for r, _ in runs])
-        order = np.argsort(keys, kind="stable")
-        seeds[width] = keys[order], np.repeat([i for _, i in runs], [len(r) for r, _ in runs])[order]
+    for width in sorted(set(widths) - {0}):
+        own = [i for i, w in enumerate(widths) if w == width]
+        keys, owners = _telling_seeds([runs[i] for i in own], [len(items[i]) for i in own], coverage, width)
+        seeds[width] = keys, np.array(own)[owners]
 
     def compute(texts):
         leaks = [[] for _ in range(len(texts))]
         for part in words(texts):
             hashes = part.hashes()
-            likely = set()
             for width, (keys, owners) in seeds.items():
-                runs = RunningHash(hashes).runs(width)
-                hits = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, runs), len(keys) - 1)] == runs)
+                inside = RunningHash(hashes).runs(width)
+                hits = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, inside), len(keys) - 1)] == inside)
                 rows = np.searchsorted(part.rows, hits, side="right") - 1
-                inside = hits + width <= part.rows[rows + 1]
-                for row, run in set(zip(rows[inside].tolist(), runs[hits[inside]].tolist())):
-                    run = np.uint64(run)
-                    likely.update((row, int(i)) for i in owners[
-                        np.searchsorted(keys, run):np.searchsorted(keys, run, side="right")])
-            for row, i in sorted(likely):
-                own = hashes[part.rows[row]:part.rows[row + 1]]
-                tiles = tile(own, items[i], min(least, len(items[i])))
-                share = sum(t[2] for t in tiles) / len(items[i])
-                if share >= coverage:
-                    leaks[part.first_row + row].append({"item_id": ids[i], "coverage": share, "tiles": len(tiles)})
+                whole = hits + width <= part.rows[rows + 1]
+                for row in np.unique(rows[whole]).tolist():
+                    first, last = part.rows[row], part.rows[row + 1]
+                    own = inside[first:last - width + 1]
+                    at = np.unique(inside[hits[whole & (rows == row)]])
+                    likely = {int(i) for a, b in zip(np.searchsorted(keys, at), np.searchsorted(keys, at, side="right"))
+                              for i in owners[a:b]}
+                    for i in sorted(likely):
+                        if _most_covered(runs[i], own, len(items[i]), width) < coverage:
+                            continue
+                        tiles = tile(hashes[first:last], items[i], width)
+                        share = sum(t[2] for t in tiles) / len(items[i])
+                        if share >= coverage:
+                            leaks[part.first_row + row].append({"item_id": ids[i], "coverage": share, "tiles": len(tiles)})
         return {name: leaks}
 
     return compute
