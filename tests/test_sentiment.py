@@ -45,3 +45,16 @@ def test_track_summary(spark):
         == (0.4, 1.0, 0.5, "strongly_improving")
     assert [(r.sentiment_rank, r.volume_rank, r.quality_rank, r.sentiment_quartile, r.volume_quartile)
             for r in (a, b)] == [(1, 1, 2, 2, 2), (2, 2, 1, 1, 1)]
+
+
+def test_insights_and_order_of_tracks(spark):
+    # Track i is the i-th best liked of twelve and has 5 + i articles.
+    rows = [(1 + n, f"T{i:02}", (13 - i) / 20, 0.5) for i in range(1, 13) for n in range(5 + i)]
+    got = [(r.track_name, r.business_insight) for r in X.track_sentiment_summary(_articles(spark, rows)).collect()]
+    want = ["low_visibility"] * 2 + ["high_positive_visibility"] * 3 + ["normal_coverage"] + ["reputation_risk"] * 6
+    assert got == [(f"T{i:02}", insight) for i, insight in enumerate(want, 1)]
+
+
+def test_days_come_newest_and_busiest_first(spark):
+    df = _articles(spark, [(1, "A", 0.5, 0.9), (2, "A", 0.5, 0.9), (2, "B", 0.5, 0.9), (2, "B", 0.1, 0.9)])
+    assert [(r.trend_date.day, r.track_name) for r in X.sentiment_daily_trends(df).collect()] == [(2, "B"), (2, "A"), (1, "A")]
