@@ -159,3 +159,12 @@ def test_arithmetic_with_missing_values(spark):
     rows = spark.createDataFrame([(1, 2), (None, 2), (3, None), (3, 0)], "a int, b int")
     got = rows.select(H.safe_add("a", "b"), H.safe_subtract("a", "b"), H.safe_divide(F.col("a"), F.col("b"))).collect()
     assert [tuple(r) for r in got] == [(3, -1, 0.5), (2, -2, None), (3, 3, None), (3, 3, None)]
+
+
+def test_articles_link_to_the_tracks_they_name(spark):
+    from paddock.operators.text import news_entities, news_sentiment
+    articles = spark.createDataFrame([("a", "A day at Saratoga with many runners"), ("b", "Racing at Del Mar"), ("c", "No track")],
+                                     "news_key string, content string")
+    tracks = spark.createDataFrame([("Saratoga", "k1"), ("Elsewhere", "k2")], "track_name string, track_key string")
+    got = rows_of(news_entities(news_sentiment(articles), tracks=tracks), "extracted_track_name", "extracted_track_key", by="news_key")
+    assert got == {"a": ("Saratoga", "k1"), "b": ("Del Mar", None), "c": (None, None)}
