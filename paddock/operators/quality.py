@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.operators.common import as_of_ts
 
@@ -81,9 +82,33 @@ def unique_combination(df: DataFrame, cols) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
+# Groups of rows that are compared by digest before any row is.
+DIGEST_GROUPS = 4096
+
+
+def _digest_groups(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`df` with each row's `_group`, and an order-free digest of every group."""
+    # Hashes pass over nulls, so where they stand is hashed as well.
+    nested = [f.name for f in df.schema if isinstance(f.dataType, (T.StructType, T.ArrayType))]
+    values = [F.to_json(F.struct(c)) if c in nested else F.col(c) for c in df.columns]
+    values += [F.col(c).isNull() for c in df.columns]
+    grouped = df.withColumn("_group", F.pmod(F.xxhash64(*values), F.lit(DIGEST_GROUPS)))
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)"))
+    return grouped, grouped.groupBy("_group").agg(
+        F.struct(F.count(F.lit(1)), total(1), total(2)).alias("digest"))
+
+
 def equality(a: DataFrame, b: DataFrame, cols) -> DataFrame:
-    """Two-way set difference over `cols`, tagged with the side holding the row."""
-    a2, b2 = a.select(*cols), b.select(*cols)
+    """Two-way set difference over `cols`, tagged with the side holding the row.
+
+    Rows fall into groups by their hash, and only groups whose digests differ are
+    compared row by row: equal tables shuffle a few thousand short rows each.
+    """
+    (a2, digests_a), (b2, digests_b) = (_digest_groups(t.select(*cols)) for t in (a, b))
+    differ = (digests_a.withColumnRenamed("digest", "other").join(digests_b, "_group", "full")
+              .where(~F.col("digest").eqNullSafe(F.col("other"))).select("_group"))
+    # At most DIGEST_GROUPS numbers.
+    a2, b2 = (t.join(F.broadcast(differ), "_group", "left_semi").select(*cols) for t in (a2, b2))
     return (a2.subtract(b2).withColumn("side", F.lit("a"))
             .unionByName(b2.subtract(a2).withColumn("side", F.lit("b")))
             .select("side", *cols))

@@ -134,7 +134,7 @@ def nightly_refresh(spark: SparkSession, items: DataFrame, envelope_path: str,
     from paddock.plans.data_tests import run_suite
     from paddock.operators.reports import races_missing_results
     from paddock.sources.ingest import load_items
-    load_items(items, envelope_path, os.path.join(warehouse_path, "_quarantine"))
+    load_items(items, envelope_path, os.path.join(warehouse_path, "_quarantine"), os.path.join(warehouse_path, "_hashes"))
     raw = spark.read.parquet(envelope_path)
     staged = refresh_staging(spark, raw, warehouse_path)
     models = rebuild_models(spark, raw, staged, warehouse_path, as_of)
@@ -161,7 +161,7 @@ def weekly_backfill(spark: SparkSession, items: DataFrame, envelope_path: str,
     so items stored late but scraped earlier are picked up.
     """
     from paddock.sources.ingest import load_items
-    load_items(items, envelope_path, os.path.join(warehouse_path, "_quarantine"))
+    load_items(items, envelope_path, os.path.join(warehouse_path, "_quarantine"), os.path.join(warehouse_path, "_hashes"))
     raw = spark.read.parquet(envelope_path)
     staged = refresh_staging(spark, raw, warehouse_path, dt.timedelta(days=days))
     models = rebuild_models(spark, raw, staged, warehouse_path, as_of)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from paddock.operators.extract import page_items
 from paddock.operators.staging import ITEM_TYPES
 from paddock.session import stored
+from paddock.sources.hash_index import HashIndex
 from paddock.sources.pages import parse_pages
 
 CANONICAL_TYPE = T.StructType([
@@ -102,14 +103,12 @@ def new_envelope_rows(items: DataFrame, existing: DataFrame) -> DataFrame:
                         "item_type", F.col("emitted_at").alias("created_at"))
 
 
-def assign_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Give new rows ids above every stored id, deterministically within a run.
+def assign_ids(rows: DataFrame, top: int) -> DataFrame:
+    """Give new rows ids above `top`, the largest stored id, deterministically within a run.
 
-    The maximum stored id is one scalar; the offset within the new rows comes
-    from `monotonically_increasing_id` after a local sort by hash, so a retried
-    task reproduces the same ids and no id is shared with stored rows.
+    The offset within the new rows comes from `monotonically_increasing_id` after a
+    local sort by hash, so a retried task reproduces the same ids.
     """
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).collect()[0]["m"]
     return (rows.sortWithinPartitions("data_hash")
             .withColumn("id", F.lit(int(top)) + 1 + F.monotonically_increasing_id())
             .withColumn("updated_at", F.col("created_at")))
@@ -122,9 +121,14 @@ def _has_table(spark, path: str) -> bool:
     return fs.exists(folder)
 
 
-def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None = None) -> dict:
+def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None = None,
+               index_path: str | None = None) -> dict:
     """Append new items to the envelope table at `envelope_path`.
 
+    With `index_path`, stored hashes are looked up in a `HashIndex` there, which is made
+    by the first load; without it, the hashes of the whole envelope are read.  An index
+    holds for as long as rows enter the envelope through this function alone.
+
     Rejected deliveries go to `quarantine_path` with a reason.  Running the
     load again with the same items appends nothing to either table.  Returns the row counts
     (`appended`, `rejected`) and the appended rows themselves (`rows`, read
@@ -135,13 +139,18 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     fp = fingerprint_items(items).cache()
     accepted, rejected = route_items(fp)
     winners = first_delivery(accepted)
-    fresh = (winners.join(existing.select("data_hash"), "data_hash", "left_anti")
-             .select("spider_name", "source_url", "raw_data", "crawl_run_id", "data_hash",
-                     "item_type", F.col("emitted_at").alias("created_at")))
+    if index_path:
+        index = HashIndex(spark, index_path)
+        top, fresh = index.catch_up(existing), index.unknown(winners)
+    else:
+        top = existing.agg(F.max("id")).first()[0] or 0
+        fresh = winners.join(existing.select("data_hash"), "data_hash", "left_anti")
+    fresh = fresh.select("spider_name", "source_url", "raw_data", "crawl_run_id", "data_hash",
+                         "item_type", F.col("emitted_at").alias("created_at"))
     # Materialise the new rows once, as Parquet in the shared checkpoint
     # folder, before the append: the ids are fixed there, and the append
     # never reads the table it is adding to.
-    staged = stored(assign_ids(fresh, existing).select(*existing.columns), "load")
+    staged = stored(assign_ids(fresh, top).select(*existing.columns), "load")
     counts = {"appended": staged.count(), "rejected": 0, "rows": staged}
     if counts["appended"]:
         staged.write.mode("append").parquet(envelope_path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.metrics import (ALERT_RULES, GRID_SECONDS, RUN_KEYS, alert_intervals, held_instants,
                                        instant, instant_runs, joined_runs)
-from paddock.plans.day_tables import subfolders
+from paddock.sources.folders import subfolders
 
 HOUR = 3600 // GRID_SECONDS        # instants in an hour
 

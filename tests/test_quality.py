@@ -84,3 +84,19 @@ def test_recency_and_proportion(spark):
     assert stale == ["y"]
     prop = [(r.g, r.proportion) for r in Q.not_null_proportion(df, "ts", 0.99, 1.0, ["g"]).collect()]
     assert prop == [("y", 0.5)]
+
+
+def test_equality_by_digest(spark):
+    schema = "k string, n string, list array<string>, x double"
+    rows = [(str(i), None if i % 3 else "n", [None, str(i)], 0.0) for i in range(500)]
+    a = spark.createDataFrame(rows, schema)
+    cols = a.columns
+    assert Q.equality(a, spark.createDataFrame(rows[::-1], schema), cols).count() == 0
+    # Repeated rows and the sign of zero make no difference; where nulls stand does.
+    same = rows + rows[:7] + [("0", "n", [None, "0"], -0.0)]
+    assert Q.equality(a, spark.createDataFrame(same, schema), cols).count() == 0
+    moved = [(None, "1", [None, "1"], 0.0), ("2", None, ["2", None], 0.0)]
+    got = Q.equality(a, spark.createDataFrame(rows[:1] + moved + rows[3:], schema), cols).collect()
+    assert sorted((r.side, r.k or "", r.list) for r in got) == [
+        ("a", "1", [None, "1"]), ("a", "2", [None, "2"]), ("b", "", [None, "1"]), ("b", "2", ["2", None])]
+    assert Q.equality(a.where("false"), a, cols).count() == 500
