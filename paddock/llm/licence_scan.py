@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from paddock.llm.licence_texts import EQUIVALENT_SPELLINGS, LICENCE_TEXTS
 
-# A line that states a copyright, and no sentence that merely wraps before the word.
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright[\x20\t:]*(?:\(c\)|©|&copy;|[0-9]{4}|[<\[{])|\(c\)[\x20\t]*[0-9]{4}|©"
-                  r"|all rights reserved[^\p{L}\n]*$).*$")
+# A line that states a copyright, and no sentence that merely wraps before the word.  A holder's
+# name is told by a year at the line's end or by its capital letter.
+_NO_NAME = r"(?!(?i:licen[cs]e|notice|holder|owner|law|act|treat|office|statement|interest|and|or)[a-z]*\b)"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:(?i:copyright[\x20\t:]*(?:\(c\)|©|&copy;|[0-9]{4}|[<\[{])|\(c\)[\x20\t]*[0-9]{4}|©"
+                  r"|all rights reserved[^\p{L}\n]*$|copyright[\x20\t]+" + _NO_NAME + r"[^\n]{1,100}[\x20\t,][0-9]{4}[^\p{L}\n]*$)"
+                  r"|Copyright[\x20\t]+" + _NO_NAME + r"\p{Lu}).*$")
 # A short sentence that names a licence: what is licensed, and how, does not count.
 NOTICE = (r"^(?:(?:(?:this|the|all) (?:\w+ ){1,4}?(?:is|are) )?(?:made )?"
           r"(?:licensed|released|distributed|published|provided|available|shared) under"
@@ -23,8 +26,7 @@ def canonical_lines(text: Column) -> Column:
     Case, punctuation and spacing do not count, equivalent spellings become one,
     and lines that only state a copyright are left out.
     """
-    text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
+    text = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, ""))
     for other, usual in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(usual))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")

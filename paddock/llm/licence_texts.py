@@ -90,9 +90,11 @@ def _forms(text: str) -> list[str]:
     return list({re.sub(_ADDRESS, address, form): None for form in [*forms] for address in _ADDRESSES})
 
 
-def _short_forms(text: str) -> list[str]:
-    """A short licence with and without its title, with clauses numbered or not."""
-    forms = [text] if text.startswith("Licensed") else [text, text.split("\n", 1)[1]]
+def _short_forms(licence: str, text: str) -> list[str]:
+    """A short licence under its usual titles and without one, with clauses numbered or not."""
+    title, terms = text.split("\n", 1)
+    forms = [text] if text.startswith("Licensed") else [text, terms, *[
+        f"{name}\n{terms}" for name in (f"The {title}", f"{title} ({licence})", f"The {title} ({licence})")]]
     forms += [form.replace("copy, modify, and/or distribute", "copy, modify, and distribute") for form in forms]
     return list(dict.fromkeys([*forms, *[re.sub(r"(?m)^[1-3]\. ", "* ", form) for form in forms]]))
 
@@ -147,7 +149,7 @@ def _notices() -> list[tuple[str, str]]:
 
 
 LICENCE_TEXTS = [
-    *[(licence, form) for licence, text in _SHORT_TEXTS for form in _short_forms(text)],
+    *[(licence, form) for licence, text in _SHORT_TEXTS for form in _short_forms(licence, text)],
     *[(path.name.removesuffix(".txt"), form)
       for path in sorted(files(__package__).joinpath("licences").iterdir(), key=lambda path: path.name)
       for form in _forms(path.read_text(encoding="utf-8"))],
