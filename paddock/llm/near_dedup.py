@@ -1,9 +1,10 @@
 """Near-duplicate texts by SuperMinHash, banding, verification and union-find.
 
 Texts with equal shingle sets count once.  Signatures put similar texts into
-common bands; what shares a band forms clusters, and in these the full shingle
-sets of all members are compared.  A cluster of any size is compared in blocks of
-bounded size, and only the links that hold its groups together are returned.
+common bands; what shares a band forms clusters, and in these full shingle sets are
+compared, in blocks of bounded size.  Each block of a large cluster first gets the same
+few leaders, which link most of its texts to one group; that group's texts then meet
+all others, but not each other again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import with_text_columns
@@ -29,6 +30,9 @@ MOST_BANDS = 64
 # A task compares two blocks of a cluster, each with about so many texts and shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 400, 2_000_000
 
+# About so many texts of a large cluster, drawn by a hash, are compared with all others first.
+LEADERS = 16
+
 # Texts outside all clusters are told by a bit map of this many 64-bit words, at most
 # a few megabytes at any corpus size, before any text is shuffled.
 BIT_MAP_WORDS = 1 << 18
@@ -145,6 +149,46 @@ def _may_be_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns))
 
 
+def _blocks() -> Column:
+    """How many blocks a number of texts fills."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+
+
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """Each text of a cluster in one block, and its leaders in all."""
+    sizes = members.groupBy("root").agg(_blocks().alias("blocks"), F.count("*").alias("texts"))
+    leads = F.pmod(F.xxhash64(F.lit(1), "first_id"), F.col("texts")) < LEADERS
+    own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
+    block = F.explode(F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
+    return (members.join(sizes, "root").select("first_id", "set_id", "root", block.alias("low"))
+            .withColumn("high", F.col("low")))
+
+
+def _other_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Block pairs for the texts of large clusters that may have links not yet found.
+
+    `groups` (node, root) says what the first blocks have linked.  The texts of a cluster's
+    largest group are connected already, so only the others are compared with all texts.
+    """
+    large = members.groupBy("root").agg(_blocks().alias("blocks")).where("blocks > 1").select("root")
+    groups = groups.withColumnRenamed("root", "group_id")
+    texts = (members.join(large, "root").join(groups, F.col("first_id") == F.col("node"), "left")
+             .withColumn("group_id", F.coalesce("group_id", "first_id")))
+    parts = texts.groupBy("root", "group_id").agg(F.count("*").alias("texts"))
+    largest = parts.groupBy("root").agg(F.max(F.struct("texts", "group_id"))["group_id"].alias("largest"))
+    texts = texts.join(largest, "root").withColumn("linked", F.col("group_id") == F.col("largest"))
+    sizes = texts.groupBy("root", "linked").agg(_blocks().alias("blocks")).groupBy("root").agg(
+        F.coalesce(F.sum(F.when(~F.col("linked"), F.col("blocks"))), F.lit(0)).cast("int").alias("others"),
+        F.sum("blocks").cast("int").alias("blocks")).where("others > 0")
+    # Blocks of other texts come first and meet all blocks; those of the largest group meet only these.
+    own = F.when(F.col("linked"), F.col("others") + F.pmod(F.xxhash64("first_id"), F.col("blocks") - F.col("others"))
+                 ).otherwise(F.pmod(F.xxhash64("first_id"), F.col("others"))).cast("int")
+    met = F.sequence(F.lit(0), F.when(F.col("linked"), F.col("others")).otherwise(F.col("blocks")) - 1)
+    return (texts.join(sizes, "root").withColumn("own", own).withColumn("other", F.explode(met))
+            .select("first_id", "set_id", "root", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group the rows of `docs` (doc_id, text) by similar text.
 
@@ -169,14 +213,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = written(clusters.join(sets.select("first_id", "set_id", "n"), F.col("node") == F.col("first_id"))
                       .select("root", "first_id", "set_id", "n"), "clusters")
-    sizes = members.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
-    placed = (members.join(sizes, "root").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("first_id", "set_id", "root", F.least("own", "other").alias("low"),
-                      F.greatest("own", "other").alias("high")))
-
     def compare(group: pa.Table) -> pa.Table:
         found = text_shingles(group["text"])
         # Other rows may bear the same doc_id; those of another text are left out.
@@ -188,8 +224,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         roots = ids[linked_groups([wanted[i] for i in ids.tolist()], percent)] if len(ids) > 1 else ids
         return pa.table({"node": ids[roots != ids], "root": roots[roots != ids]})
 
-    links = (placed.join(_may_be_in(docs, members), F.col("first_id") == F.col("doc_id")).drop("doc_id")
-             .groupBy("root", "low", "high").applyInArrow(compare, "node long, root long"))
+    def compared(placed: DataFrame) -> DataFrame:
+        """Links within each block pair (root, low, high) of the texts placed there."""
+        texts = _may_be_in(docs, placed.select("first_id"))
+        return (placed.join(texts, F.col("first_id") == F.col("doc_id")).drop("doc_id")
+                .groupBy("root", "low", "high").applyInArrow(compare, "node long, root long"))
+
+    links = written(compared(_first_blocks(members)), "first-links")
+    links = links.unionByName(compared(written(_other_blocks(members, connected(links)), "other-blocks")))
     groups = connected(links).withColumnRenamed("root", "component_id")
     grouped = sets.select("set_id", "first_id").join(groups, F.col("first_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component_id", "first_id").alias("group_id"))

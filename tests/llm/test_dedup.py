@@ -6,6 +6,7 @@ import random
 import numpy as np
 
 from corpus_pipeline import drop_near_copies
+from paddock.llm import near_dedup
 from paddock.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from paddock.llm.near_dedup import band_shape, drop_near_duplicates, near_duplicates, signature
 
@@ -56,6 +57,35 @@ def test_near_duplicates_match_all_pairs(frame):
         assert got == _brute_force(rows, percent)
 
 
+def test_large_clusters_match_all_pairs(frame, monkeypatch):
+    """Made-up near copies of three texts, of which one changes step by step, in blocks of a few."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 5)
+    monkeypatch.setattr(near_dedup, "LEADERS", 2)
+    draw, rows = random.Random(8), []
+    first = [f"w{i}" for i in range(120)]
+    for copies, chain in ((60, False), (25, True), (20, False)):
+        words = first = [f"v{draw.randrange(9000)}" if draw.random() < 0.2 else w for w in first]
+        for _ in range(copies):
+            words = list(words if chain else first)
+            words[draw.randrange(120)] = f"u{draw.randrange(9000)}"
+            rows.append((len(rows), " ".join(words), "s", "en"))
+    draw.shuffle(rows)
+    for percent in (90, 60):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(rows), percent).collect()}
+        assert got == _brute_force(rows, percent)
+
+
+def test_near_copies_of_one_text_are_placed_once(spark):
+    """Made-up clusters: what the first blocks have linked is not compared again."""
+    members = spark.range(5000).selectExpr("0L root", "id first_id", "cast(cast(id as string) as binary) set_id", "100L n")
+    first = near_dedup._first_blocks(members)
+    assert 5000 <= first.count() < 5000 + 13 * 4 * near_dedup.LEADERS
+    groups = members.where("first_id > 0").selectExpr("first_id node", "0L root")
+    assert near_dedup._other_blocks(members, groups).count() == 0
+    # Ten texts without a link meet all others in one block pair for each block.
+    assert near_dedup._other_blocks(members, groups.where("node > 10")).count() <= 5000 + 10 * 14
+
+
 def test_bands_find_texts_at_the_limit():
     for percent in (100, 85, 80, 50, 10):
         bands, size = band_shape(percent)
