@@ -8,6 +8,7 @@ and read again, so a lost executor never costs more than the stage that runs.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,20 @@ from paddock.llm.storage import written
 from paddock.llm.toxicity import score_severity, train_severity
 
 
+def filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs` that `keep` returns, with all columns as they were.
+
+    Columns that only pass through bear other names meanwhile, so `keep` may add
+    columns by any name.
+    """
+    names = [c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)]
+    return keep(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model trained on the folder's labels does not call toxic."""
     model = train_severity(docs, spark.read.parquet(os.path.join(root, "labels.parquet")))
-    return score_severity(docs, model).where("not toxic").select(*docs.columns)
+    return filtered(docs, lambda own: score_severity(own, model).where("not toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,11 +49,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that contain no item of the folder's benchmark."""
     benchmark = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
-    return find_leaks(docs, benchmark).where("size(leaks) = 0").select(*docs.columns)
+    return filtered(docs, lambda own: find_leaks(own, benchmark).where("size(leaks) = 0"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents repeated or left out so that the sources meet their weights."""
+    """Documents repeated or left out so that the sources meet their weights.
+
+    `copy` counts the copies of each; an earlier column of that name gives way.
+    """
     return repeat_mixed(docs)
 
 
