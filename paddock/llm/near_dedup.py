@@ -157,7 +157,9 @@ def _blocks() -> Column:
 def _first_blocks(members: DataFrame) -> DataFrame:
     """Each text of a cluster in one block, and its leaders in all."""
     sizes = members.groupBy("root").agg(_blocks().alias("blocks"), F.count("*").alias("texts"))
-    leads = F.pmod(F.xxhash64(F.lit(1), "first_id"), F.col("texts")) < LEADERS
+    # Where texts are so long that few fill a block, no more than these lead.
+    leaders = F.least(F.lit(LEADERS), F.ceil(F.col("texts") / F.col("blocks")))
+    leads = F.pmod(F.xxhash64(F.lit(1), "first_id"), F.col("texts")) < leaders
     own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
     block = F.explode(F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
     return (members.join(sizes, "root").select("first_id", "set_id", "root", block.alias("low"))
