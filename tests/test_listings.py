@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from paddock.functions import text as X
 from paddock.operators import extract as E
+from paddock.sources.pages import parse_pages
 
 DAY = dt.datetime(2024, 12, 6, 23)
 
@@ -66,6 +68,31 @@ def test_pages_of_listings(read):
     assert E.missing_listing_pages(read(("http://x/one", _pager(1)))).count() == 0
 
 
+class _Function:
+    """Stands for a table of pages and hands back the function that would run on it."""
+
+    def select(self, *_):
+        return self
+
+    def mapInArrow(self, run, _):
+        return run
+
+
+def test_a_task_parses_some_pages_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"url": [f"http://x/{i}" for i in range(150)], "html": ["<h1>a</h1>"] * 150,
+                                        "fetched_at": [DAY] * 150})
+    parsed = list(parse_pages(_Function())([pages]))
+    assert max(b.num_rows for b in parsed) <= 64
+    assert [u for b in parsed for u in b.column("url").to_pylist()] == pages.column("url").to_pylist()
+
+
+def test_missing_pages_of_a_long_listing_take_one_parse(read):
+    pages = read(*[(f"http://x/news?page={i}", _pager(1, 200)) for i in range(1, 151)])
+    missing = E.missing_listing_pages(pages)
+    assert [tuple(r) for r in missing.collect()] == [("http://x/news", 151, 200, 50)]
+    assert missing._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_capitalised_words(spark):
     rows = spark.createDataFrame([("Glen Park is OPEN and Cold, Very1 Warm",), ("",), (None,)], "t string")
     assert [r[0] for r in rows.select(X.capitalized_count("t")).collect()] == [3, 0, 0]
