@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,9 @@ ENVELOPE_OUTPUT = ["spider_name", "source_url", "raw_data", "crawl_run_id", "dat
                    "item_type", "created_at"]
 
 
+_CANONICAL = json.JSONEncoder(sort_keys=True)
+
+
 def canonical_json(text: str | None):
     """(canonical JSON, type, url, has type) of one item, or None if unparseable."""
     if text is None:
@@ -45,7 +48,7 @@ def canonical_json(text: str | None):
         return None
     item_type = obj.get("type", "general")
     url = obj.get("url")
-    return (json.dumps(obj, sort_keys=True), None if item_type is None else str(item_type),
+    return (_CANONICAL.encode(obj), None if item_type is None else str(item_type),
             "" if url is None else str(url), "type" in obj)
 
 
@@ -73,11 +76,14 @@ def fingerprint_items(items: DataFrame, json_col: str = "item_json") -> DataFram
     )
 
 
+def _acceptable(allowed=ITEM_TYPES) -> Column:
+    return F.col("parsed") & F.coalesce(F.col("item_type").isin(list(allowed)), F.lit(False))
+
+
 def route_items(fingerprinted: DataFrame, allowed=ITEM_TYPES):
     """Split into (accepted, rejected); rejected rows carry a `reason`."""
-    ok_type = F.col("item_type").isin(list(allowed))
-    accepted = fingerprinted.where(F.col("parsed") & ok_type)
-    rejected = fingerprinted.where(~(F.col("parsed") & F.coalesce(ok_type, F.lit(False)))) \
+    accepted = fingerprinted.where(_acceptable(allowed))
+    rejected = fingerprinted.where(~_acceptable(allowed)) \
         .withColumn("reason", F.when(~F.col("parsed"), "unparseable_json")
                     .otherwise(F.concat(F.lit("unknown_item_type:"),
                                         F.coalesce(F.col("item_type"), F.lit("null")))))
@@ -121,6 +127,18 @@ def _has_table(spark, path: str) -> bool:
     return fs.exists(folder)
 
 
+def _fingerprinted_once(items: DataFrame) -> DataFrame:
+    """`fingerprint_items`, written to the checkpoint folder for the readers of a load.
+
+    Unlike cached blocks, which hold all columns of a whole input split, Parquet files
+    are split by size and read by column.  Delivered text is kept only where no item
+    could be accepted, as the others have their canonical JSON.
+    """
+    fp = fingerprint_items(items.select("item_id", "crawl_run_id", "spider_name", "emitted_at", "item_json"))
+    return stored(fp.withColumns({"item_json": F.when(~_acceptable(), F.col("item_json")),
+                                  "raw_data": F.when(_acceptable(), F.col("raw_data"))}), "fingerprinted")
+
+
 def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None = None,
                index_path: str | None = None) -> dict:
     """Append new items to the envelope table at `envelope_path`.
@@ -136,8 +154,7 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
     """
     spark = items.sparkSession
     existing = spark.read.parquet(envelope_path)
-    fp = fingerprint_items(items).cache()
-    accepted, rejected = route_items(fp)
+    accepted, rejected = route_items(_fingerprinted_once(items))
     winners = first_delivery(accepted)
     if index_path:
         index = HashIndex(spark, index_path)
@@ -165,7 +182,6 @@ def load_items(items: DataFrame, envelope_path: str, quarantine_path: str | None
         counts["rejected"] = q.count()
         if counts["rejected"]:
             q.write.mode("append").parquet(quarantine_path)
-    fp.unpersist()
     return counts
 
 

@@ -58,3 +58,21 @@ def test_route_dedup_and_idempotence(spark, tmp_path):
     second = I.load_items(items, env, str(tmp_path / "q"))
     assert first["appended"] == 1 and second["appended"] == 0
     assert spark.read.parquet(env).count() == 1
+
+
+def test_a_load_caches_nothing_and_keeps_rejected_text(spark, tmp_path):
+    # Cached blocks hold a whole input split each; the made-up items below are one accepted and one rejected.
+    t0 = dt.datetime(2024, 1, 1)
+    items = _items(spark, [(1, "r", "s", t0, '{"type": "news", "title": "a"}'), (2, "r", "s", t0, "{broken")])
+    env = str(tmp_path / "envelope")
+    spark.createDataFrame([], "id bigint, spider_name string, source_url string, raw_data string, "
+                              "crawl_run_id string, data_hash string, item_type string, "
+                              "created_at timestamp_ntz, updated_at timestamp_ntz").write.parquet(env)
+    asked = []
+    cache, type(items).cache = type(items).cache, lambda df: asked.append(df) or df
+    try:
+        out = I.load_items(items, env, str(tmp_path / "q"))
+    finally:
+        type(items).cache = cache
+    assert not asked and (out["appended"], out["rejected"]) == (1, 1)
+    assert [r.item_json for r in spark.read.parquet(str(tmp_path / "q")).collect()] == ["{broken"]
