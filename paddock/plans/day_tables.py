@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import stored
 from paddock.sources.folders import subfolders
 
 
@@ -73,8 +74,14 @@ class DayTable:
     def update(self, delta: DataFrame, combine) -> None:
         """Replace the days that `delta` has rows for by `combine(stored rows or None, delta)`.
 
-        Other days are neither read nor written.
+        Other days are neither read nor written.  `delta` is worked out once: the first
+        rows of a table are written as they come, later ones after they were set aside.
         """
+        if not self.folders:
+            if not delta.isEmpty():
+                self.write(combine(None, delta))
+            return
+        delta = stored(delta, "delta")
         days = {r.day for r in delta.select(day_of(F.col(self.time)).alias("day")).distinct().collect()}   # one row a day
         if days:
             self.write(combine(self.read(days), delta))

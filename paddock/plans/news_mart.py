@@ -14,6 +14,7 @@ from paddock.operators.facts import fact_news
 from paddock.operators.staging import stage_news
 from paddock.operators.text import COVERAGE_MEANS, dated_articles, exact_mean, news_entities, news_sentiment
 from paddock.plans.day_tables import DayTable
+from paddock.session import stored as kept_aside
 
 GROUP = ["trend_date", "news_source", "track_name", "category"]
 TOTALS = [column for column, _ in COVERAGE_MEANS.values()]
@@ -48,7 +49,7 @@ def refresh_news_mart(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
     if stored is not None:
         created, last_id = stored.agg(F.max("last_created"), F.max("last_id")).first()
         raw = raw.where((F.col("created_at") > F.lit(created)) | (F.col("id") > F.lit(last_id)))
-    delta = coverage_sums(raw)
+    delta = kept_aside(coverage_sums(raw), "coverage")      # small, and read more than once
     table.update(delta, _added)
     return coverage_means(table.read() if table.folders else delta)
 

@@ -109,3 +109,21 @@ def test_feeds_read_back(spark, data_dir, tmp_path, item_type):
     assert feed("jsonl") == want and want
     assert feed("csv") == {h: (t, {k: str(v) for k, v in item.items() if v is not None})
                            for h, (t, item) in want.items()}
+
+
+def test_new_rows_of_a_stored_table_are_worked_out_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(6).selectExpr("cast(id as string) data_hash", "timestamp_ntz'2024-01-01' + make_dt_interval(id % 3) scraped_dt")
+    table = DayTable(spark, str(tmp_path / "table"))
+    table.upsert(rows.where("false"), "data_hash")
+    assert not table.versions
+    table.upsert(rows.where("data_hash < '3'"), "data_hash")
+    table.upsert(rows.mapInArrow(count, rows.schema), "data_hash")
+    assert seen.value == 6
+    assert sorted(r.data_hash for r in table.read().collect()) == list("012345")
