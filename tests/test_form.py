@@ -7,6 +7,7 @@ import pytest
 
 from paddock.operators import form
 from paddock.operators.reports import crawl_backlog
+from paddock.plans import queries as Q
 
 D0 = dt.date(2024, 1, 1)
 ENTRY = ("entry_key string, track_name string, race_date date, race_number int, horse_name string, trainer string, "
@@ -115,3 +116,19 @@ def test_crawl_backlog(spark):
     results = spark.createDataFrame([("done",)], "source_url string")
     assert sorted(tuple(r) for r in crawl_backlog(links, pages, envelope, entries, results).collect()) == [
         ("a", "new", 2), ("due", "results_due", 1), ("old", "results_due", 0)]
+
+
+def test_crawl_backlog_of_missing_urls(spark):
+    links = spark.createDataFrame([("p1", "track", None), (None, "track", "a"), ("p1", "track", "p1"), ("p1", "track", "both")] * 2,
+                                  "url string, kind string, link string")
+    pages = spark.createDataFrame([("p1",), (None,)], "url string")
+    envelope = spark.createDataFrame([(None,)], "source_url string")
+    entries = spark.createDataFrame([(None, D0), ("undated", None), ("both", D0)] * 2, "source_url string, race_date date")
+    results = spark.createDataFrame([(None,)], "source_url string")
+    assert {tuple(r) for r in crawl_backlog(links, pages, envelope, entries, results).collect()} == {
+        (None, "new", 1), ("a", "new", 0), ("both", "new", 1), ("both", "results_due", 1)}
+
+
+def test_crawl_backlog_parses_pages_once(spark, small):
+    plan = Q.crawl_backlog(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
