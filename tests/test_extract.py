@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from paddock.operators import extract as X
-from paddock.sources.pages import parse_page
+from paddock.sources.pages import parse_html, parse_page
 
 # Made-up runners: (post, horse, figure, sire, trainer, jockey, odds, use_link)
 RUNNERS = [("1", "Amber Lantern", "101", "Old Harbor", "T. Alder", "J. Birch", "5/2", True),
@@ -131,3 +131,21 @@ def test_items_of_stored_pages_load_once(spark, pages, tmp_path):
     news = next(i for i in items if i["type"] == "news")
     assert (news["news_source"], news["title"]) == ("e.example", "Big Day")
     assert load_stored_pages(again, envelope)["appended"] == 0
+
+
+def test_searches_stay_below_an_element():
+    root = parse_html('<div class="b a a"><p>one<p>two<br>three<b>four</b><br/>five</div><p class="a">six<td>x<td>y')
+    div = root.find("div", "a")
+    assert [p.text() for p in div.find_all("p")] == ["one", "twothreefourfive"]
+    assert [p.text() for p in root.find_all("p")] == ["one", "twothreefourfive", "sixxy"]
+    assert [n.tag for n in root.find_all(cls="a")] == ["div", "p"]
+    assert div.find(cls="a") is None and root.find("b", "a") is None
+    second = div.find_all("p")[1]
+    assert second.direct_texts() == ["two", "three", "five"]
+    assert [n.tag for n in second.elements()] == ["br", "b", "br"]
+    assert second.text_after(second.find("br")) == "threefourfive"
+
+
+def test_links_parse_pages_once(spark, small):
+    links = X.extract_links(spark.read.parquet(f"{small}/stored_pages.parquet"))
+    assert links._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
