@@ -182,9 +182,9 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
     logged before any job runs and reported failed with a NULL count.  The
     failing rows of all tests form one table of (`test_name`, `detail`), where
     `detail` is the failing row (or value and count, or orphan key) as JSON.
-    It is built with three shuffles in all: row-level tests flag rows of one
-    scan per table; key and accepted-value tests share one aggregation; all
-    reference tests share one anti join.  When `failures_path` is given the
+    Each table is read at most twice, however many tests name it: row-level tests
+    flag rows of one scan; key, accepted-value and reference tests take their
+    values from another and share one aggregation.  When `failures_path` is given the
     failing rows are written there once, partitioned by test, and the counts
     are read back from that stored copy.  `extra` maps further test names to
     (model, DataFrame of failing rows).
@@ -201,24 +201,23 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
     if missing:
         log.warning("data tests naming an absent table or column, reported as failed: %s",
                     ", ".join(name for name, _ in missing))
-    by_model, values, children, parents = {}, [], [], []
+    by_model, by_value = {}, {}
+
+    def count_values(model, name, column, counted, referenced=False):
+        value = F.struct(F.lit(name).alias("test_name"), F.col(column).cast("string").alias("value"),
+                         F.lit(referenced).alias("referenced"))
+        by_value.setdefault(model, []).append(F.when(counted, value))
+
     for name, model, column, kind, args in planned:
-        df = tables[model]
         if kind in ("not_null", "accepted_range", "expression_is_true"):
             by_model.setdefault(model, []).append((name, _row_condition(kind, column, args)))
-        elif kind in ("unique", "accepted_values"):
-            v = F.col(column)
-            rows = df.where(v.isNotNull()) if kind == "unique" else \
-                df.where(_row_condition(kind, column, args))
-            values.append(rows.select(F.lit(name).alias("test_name"),
-                                      v.cast("string").alias("value"),
-                                      F.lit(kind == "unique").alias("dup_only")))
-        elif kind == "relationships":
-            to, field = args
-            children.append(df.where(F.col(column).isNotNull()).select(
-                F.lit(name).alias("test_name"), F.col(column).cast("string").alias("key")))
-            parents.append(tables[to].select(F.lit(name).alias("test_name"),
-                                             F.col(field).cast("string").alias("key")))
+        elif kind == "accepted_values":
+            count_values(model, name, column, _row_condition(kind, column, args))
+        elif kind in ("unique", "relationships"):
+            count_values(model, name, column, F.col(column).isNotNull())
+            if kind == "relationships":
+                to, field = args
+                count_values(to, name, field, F.col(field).isNotNull(), referenced=True)
     parts = []
     for model, checks in by_model.items():
         df = tables[model]
@@ -231,17 +230,21 @@ def run_suite(spark, tables: dict, suite=SUITE, extra: dict | None = None,
                      .select(F.explode(names).alias("test_name"),
                              F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("detail"))
                      .where(F.col("test_name").isNotNull()))
-    if values:
-        grouped = _union(values).groupBy("test_name", "value", "dup_only").agg(
-            F.count(F.lit(1)).alias("n_records"))
-        parts.append(grouped.where(~F.col("dup_only") | (F.col("n_records") > 1))
-                     .select("test_name", F.to_json(F.struct("value", "n_records"))
-                             .alias("detail")))
-    if children:
-        orphans = _union(children).join(_union(parents).distinct(), ["test_name", "key"],
-                                        "left_anti")
-        parts.append(orphans.select("test_name", F.to_json(F.struct(F.col("key").alias(
-            "from_field"))).alias("detail")))
+    if by_value:
+        values = _union(tables[model].select(F.inline(F.array(*found))).where("test_name is not null")
+                        for model, found in by_value.items())
+        unique, orphan = [F.col("test_name").isin([name for name, _, _, k, _ in planned if k == kind])
+                          for kind in ("unique", "relationships")]
+        counts = values.groupBy("test_name", "value").agg(
+            F.count_if(~F.col("referenced")).alias("n_records"), F.bool_or("referenced").alias("referenced"))
+        failed = counts.where(~F.col("referenced") & (F.col("n_records") > F.when(unique, 1).otherwise(0))).select(
+            "test_name", F.when(orphan, F.to_json(F.struct(F.col("value").alias("from_field"))))
+            .otherwise(F.to_json(F.struct("value", "n_records"))).alias("detail"),
+            F.when(orphan, F.col("n_records")).otherwise(1).alias("rows"))
+        # Every orphan is a row of its own.  A key can have any number, so rows are made in blocks.
+        blocks = failed.select("*", F.expr("explode(sequence(1L, rows, 10000L)) as first"))
+        parts.append(blocks.select("test_name", "detail", F.expr(
+            "explode(sequence(first, least(first + 9999, rows)))")).select("test_name", "detail"))
     for name, (model, rows) in (extra or {}).items():
         known.append((name, model))
         parts.append(rows.select(F.lit(name).alias("test_name"),

@@ -475,12 +475,13 @@ def run_data_tests(spark, root, as_of=None, failures_path=None):
     # dependency order, as Parquet under the shared checkpoint folder, so each
     # is computed once (a reliable checkpoint would compute it twice), later
     # tables build on the stored copy, the suite plans over short lineages and
-    # each test reads only its columns.  Tables no test reads are not built.
+    # each test reads only its columns.  Of the tables that no test reads only the
+    # owner dimension is written, as horses and speed figures both look up owners.
     import os
     from paddock.streaming.jobs import scratch_folder
     folder = scratch_folder(spark, "test-tables")
     tested = {m for m, _, _, _ in SUITE} | {a[0] for _, _, k, a in SUITE if k == "relationships"}
-    tested |= {"fct_races", "fct_race_entries", "fct_race_results"}
+    tested |= {"fct_races", "fct_race_entries", "fct_race_results", "dim_owners"}
     names = [name for name in w.TABLES if name in tested]
     for name in names:
         path = os.path.join(folder, name)

@@ -55,6 +55,28 @@ def test_failing_rows_stored_per_test(spark, tmp_path, caplog):
     assert stored.groupBy("test_name").count().count() == 7
 
 
+def test_tables_are_read_twice_however_many_tests(spark, tmp_path):
+    stored = {}
+    for name, df in _tables(spark).items():
+        df.write.parquet(str(tmp_path / name))
+        stored[name] = spark.read.parquet(str(tmp_path / name))
+    suite = SUITE + DT._uq("facts", "race_key", "pos") + DT._rel("facts", "pos", "facts", "id")
+    plan = DT.run_suite(spark, stored, suite)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
+
+
+def test_every_orphan_is_a_row(spark):
+    # Keys with more orphans than one block of rows, repeated and NULL keys on both sides.
+    children = spark.range(20_001).selectExpr("'x' as key").union(spark.createDataFrame(
+        [("y",), ("y",), ("k",), ("k",), (None,)], "key string"))
+    parents = spark.createDataFrame([("k",), ("k",), (None,), ("z",)], "key string")
+    suite = DT._rel("children", "key", "parents", "key") + DT._uq("children", "key") + DT._uq("parents", "key")
+    got = {r.test_name: r.failures for r in
+           DT.run_suite(spark, {"children": children, "parents": parents}, suite).collect()}
+    assert got == {"relationships_children_key__key__parents": 20_003, "unique_children_key": 3,
+                   "unique_parents_key": 1}
+
+
 def test_clean_tables_store_nothing(spark, tmp_path):
     clean = {"facts": spark.createDataFrame([(1, "k1", 3)], "id int, race_key string, pos int"),
              "races": spark.createDataFrame([("k1",)], "race_key string")}
